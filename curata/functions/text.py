@@ -124,3 +124,17 @@ def escape_html(c: Column | str) -> Column:
     t = F.replace(t, F.lit("<"), F.lit("&lt;"))
     t = F.replace(t, F.lit(">"), F.lit("&gt;"))
     return F.replace(t, F.lit("\n"), F.lit("<br>"))
+
+
+# Markup around one rendered page: the block's opening up to the page number, the text
+# between heading and escaped text, and the block's closing.
+PAGE_OPEN = "<div style='margin-bottom: 40px; border-bottom: 1px solid #ccc;'><h2 style='color: #2c3e50;'>Page "
+PAGE_MIDDLE = "</h2><p>"
+PAGE_CLOSE = "</p></div>"
+
+
+def render_page(page_no: Column | str, escaped: Column | str) -> Column:
+    """One page as an HTML block headed ``Page n``, wrapping already escaped text."""
+    return F.concat(
+        F.lit(PAGE_OPEN), _col(page_no).cast("string"), F.lit(PAGE_MIDDLE), _col(escaped), F.lit(PAGE_CLOSE)
+    )

@@ -10,7 +10,7 @@ partition and change its number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions.text import format_code
@@ -18,23 +18,25 @@ from curata.functions.text import format_code
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition id << 33 | position in partition
 
 
-def dense_numbers(df: DataFrame, value: str, rank: str = "rank", n_parts: int | None = None) -> DataFrame:
-    """``(value, rank)``: distinct non-null ``value`` numbered 1, 2, ... in ascending order.
+def row_numbers(df: DataFrame, order: list[Column], rank: str = "rank", n_parts: int | None = None) -> DataFrame:
+    """``df`` with ``rank``: the 1-based position of each row in ``order``, a list of sort
+    columns (``F.col(c).desc_nulls_last()`` and the like) that orders the rows totally.
 
-    Strings compare by UTF-8 bytes (code point order), so ``Z < a < É``.
+    Rows are range-partitioned on ``order`` and sorted within each partition; a row's rank
+    is its position in its partition plus the number of rows in the partitions before it.
     """
     spark = df.sparkSession
     if n_parts is None:
         n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
+    cols = df.columns
     numbered = (
-        distinct.repartitionByRange(n_parts, F.col(value))
-        .sortWithinPartitions(value)
-        .select(value, F.monotonically_increasing_id().alias("_mid"))
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .select(*cols, F.monotonically_increasing_id().alias("_mid"))
         .checkpoint(eager=True)
     )
     with_part = numbered.select(
-        value,
+        *cols,
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _LOCAL_BITS), _LOCAL_BITS)).alias("_pos"),
     )
@@ -45,10 +47,19 @@ def dense_numbers(df: DataFrame, value: str, rank: str = "rank", n_parts: int |
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     return with_part.join(F.broadcast(offsets), "_part").select(
-        value, (F.col("_off") + F.col("_pos") + 1).cast("long").alias(rank)
+        *cols, (F.col("_off") + F.col("_pos") + 1).cast("long").alias(rank)
     )
 
 
+def dense_numbers(df: DataFrame, value: str, rank: str = "rank", n_parts: int | None = None) -> DataFrame:
+    """``(value, rank)``: distinct non-null ``value`` numbered 1, 2, ... in ascending order.
+
+    Strings compare by UTF-8 bytes (code point order), so ``Z < a < É``.
+    """
+    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
+    return row_numbers(distinct, [F.col(value).asc()], rank, n_parts)
+
+
 def surrogate_codes(
     df: DataFrame, name: str, code: str = "Code_ARP", prefix: str = "ARP", width: int = 6
 ) -> DataFrame:

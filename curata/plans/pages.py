@@ -17,6 +17,7 @@ from curata.plans.releases import deleted_codes_frame
 from curata.session import read_table, run_dir
 from curata.sources.files import read_csv, write_csv
 from curata.sources.html import html_list_items
+from curata.sources.web import fetch_with_cache, http_get
 
 FIRST_YEAR, LAST_YEAR = 2016, 2026
 
@@ -98,3 +99,15 @@ def deletion_sources_diff(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("in_addenda"), F.lit(False)).alias("in_addenda"),
         F.coalesce(F.col("in_pages"), F.lit(False)).alias("in_pages"),
     )
+
+
+def fetch_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Re-fetch every list page of the response table, reusing its successful responses.
+
+    The URL list is the table's own; pages it already holds with status 200 come from it,
+    and the rest are requested again over HTTP(S) with a 15 s timeout, one task per group of
+    URLs. A failed request is a row with ``error`` set, never a failed job.
+    """
+    recorded = read_table(spark, root, "list_responses")
+    urls = recorded.select("url", F.col("year").cast("int").alias("year")).distinct()
+    return fetch_with_cache(urls, recorded, lambda: http_get(timeout=15.0))

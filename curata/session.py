@@ -11,18 +11,36 @@ def shared_root(spark: SparkSession) -> str:
     """Folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
     Checkpoints, persisted intermediates and exported files go below it, so that a lost
-    executor never takes a materialised result with it.
+    executor never takes a materialised result with it. The setting is read from the
+    session. Only a local-mode session without it (a test or a laptop, where one machine is
+    the whole cluster) gets a fresh scratch folder; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="curata-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Once per session: settle the shared folder and ship the package to the workers."""
+    sc = spark.sparkContext
+    if getattr(sc, "_curata_ready", False):
+        return
+    shared_root(spark)
+    ship_package(spark)
+    sc._curata_ready = True
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of the job ``name``."""
     return f"{shared_root(spark)}/curata/{name}/{uuid.uuid4().hex}"
@@ -35,6 +53,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes its columns and pushes filters into the scan."""
+    prepare(spark)
     return spark.read.parquet(table_path(root, name))
 
 
