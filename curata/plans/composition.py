@@ -63,3 +63,33 @@ def write_csv_bom_job(spark: SparkSession, root: str) -> DataFrame:
     table = components(spark, root).select(*COMPOSITION_SCHEMA.fieldNames())
     write_csv_bom(table, out)
     return read_csv(spark, out, COMPOSITION_SCHEMA, sep=";", bom=True)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs above return.
+
+DISTINCT_ROWS_SQL = "select distinct code_substance, libelle_substance, nature_composant from substance_components"
+
+COUNT_DISTINCT_BY_GROUP_SQL = """
+select code_substance, count(distinct code_cis) as n_products from substance_components group by code_substance
+"""
+
+SORT_ROWS_SQL = """
+select row_number() over (order by code_substance asc nulls last, libelle_substance desc nulls last) as rank,
+       code_substance, libelle_substance
+from (select distinct code_substance, libelle_substance from substance_components)
+"""
+
+PROJECT_COLUMNS_SQL = "select code_substance, libelle_substance, code_cis from substance_components"
+
+CAST_TEXT_SQL = """
+select distinct code_substance, cast(code_substance as varchar) as code_text
+from substance_components where code_substance is not null
+"""
+
+WRITE_CSV_BOM_SQL = """
+select code_cis, designation_element, code_substance, nullif(libelle_substance, '') as libelle_substance,
+       nullif(dosage_substance, '') as dosage_substance, nullif(reference_dosage, '') as reference_dosage,
+       nullif(nature_composant, '') as nature_composant, num_liaison
+from substance_components
+"""

@@ -73,3 +73,37 @@ def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "write_documents")
     write_documents(docs, f"{out}/files").write.parquet(f"{out}/manifest")
     return read_documents(spark, f"{out}/files")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs above return.
+
+_DISTINCT_PAGES_SQL = "select doc_id, page_no, any_value(text) as text from page_texts group by doc_id, page_no"
+_ESCAPED_SQL = (
+    "replace(replace(replace(replace(coalesce(text, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), chr(10), '<br>')"
+)
+_FRAGMENT_SQL = (
+    "'<div style=''margin-bottom: 40px; border-bottom: 1px solid #ccc;''><h2 style=''color: #2c3e50;''>Page '"
+    f" || cast(page_no as varchar) || '</h2><p>' || {_ESCAPED_SQL} || '</p></div>'"
+)
+
+NUMBER_PAGES_SQL = f"""
+select doc_id, page_no, cast(row_number() over (partition by doc_id order by page_no) as integer) as seq
+from ({_DISTINCT_PAGES_SQL})
+"""
+
+ASSEMBLE_DOCUMENT_SQL = f"""
+select doc_id, cast(count(*) as integer) as n_pages, string_agg(coalesce(text, ''), chr(10) order by page_no) as body
+from ({_DISTINCT_PAGES_SQL}) group by doc_id
+"""
+
+ESCAPE_HTML_SQL = f"select doc_id, page_no, {_ESCAPED_SQL} as escaped from ({_DISTINCT_PAGES_SQL})"
+
+RENDER_PAGE_SQL = f"select doc_id, page_no, {_FRAGMENT_SQL} as fragment from ({_DISTINCT_PAGES_SQL})"
+
+PAGES_TO_HTML_SQL = f"""
+select doc_id,
+       '<html><body style=''font-family: sans-serif; line-height: 1.6; padding: 20px;''>' || chr(10)
+       || string_agg({_FRAGMENT_SQL}, chr(10) order by page_no) || chr(10) || '</body></html>' as html
+from ({_DISTINCT_PAGES_SQL}) group by doc_id
+"""

@@ -111,3 +111,14 @@ def fetch_pages_job(spark: SparkSession, root: str) -> DataFrame:
     recorded = read_table(spark, root, "list_responses")
     urls = recorded.select("url", F.col("year").cast("int").alias("year")).distinct()
     return fetch_with_cache(urls, recorded, lambda: http_get(timeout=15.0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the input tables that states what the job above returns.
+
+FILTER_RESPONSES_SQL = """
+select source, url, status, coalesce(status = 200, false) as ok,
+       case when status = 200 then null when status is not null then 'http ' || cast(status as varchar) else error end as reason
+from (select 'list_responses' as source, url, status, error from list_responses
+      union all select 'register_responses', url, status, error from register_responses)
+"""

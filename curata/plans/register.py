@@ -418,3 +418,13 @@ def register_linkage_restart(spark: SparkSession, root: str) -> DataFrame:
     inputs = [f"{root.rstrip('/')}/register_responses.parquet", f"{root.rstrip('/')}/substance_components.parquet"]
     job_dir = f"{shared_root(spark)}/curata/register_linkage/{_fingerprint(spark, inputs)}"
     return register_linkage(spark, root, job_dir)["unmatched_summary"]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the input tables that states what the job above returns.
+
+ROUTE_BY_CONTENT_TYPE_SQL = """
+select url, content_type,
+       case when contains(lower(coalesce(content_type, '')), 'html') then 'html' else 'delimited' end as route
+from register_responses where status = 200
+"""

@@ -216,3 +216,106 @@ def missing_periods(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     return source_years(spark).join(present, ["source", "year"], "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the jobs above return; the tests
+# compare each job with its statement. Patterns are RE2; whitespace is Python's str.isspace.
+
+_WS_RE2 = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_CODE_RECORD_RE2 = rf"(?s)^{_WS_RE2}*\d+{_WS_RE2}+([A-Z0-9]{{7}}){_WS_RE2}+\d{_WS_RE2}+(.+?)(?:{_WS_RE2}{{2,}}(.+))?{_WS_RE2}*$"
+_DELETE_RECORD_RE2 = rf"(?s)\bDelete\b(.*?)([A-Z0-9]{{7}}){_WS_RE2}*$"
+# Hex pairs of one complete UTF-8 sequence (RFC 3629), else any single byte.
+_UTF8_SEQ_HEX = (
+    "([0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F])|[0-9A-F]{2}"
+)
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')"
+
+
+_LENIENT_SQL = f"decode(unhex(array_to_string(regexp_extract_all(hex(raw), '{_UTF8_SEQ_HEX}', 1), '')))"
+
+CODE_RECORDS_SQL = f"""
+select line_no, year as year_order,
+       regexp_extract(line, '{_CODE_RECORD_RE2}', 1) as code,
+       {_strip_sql(f"regexp_extract(line, '{_CODE_RECORD_RE2}', 2)")} as libelle_court,
+       {_strip_sql(f"regexp_extract(line, '{_CODE_RECORD_RE2}', 3)")} as libelle_long
+from code_release_lines
+where year between 2014 and 2026 and regexp_matches(line, '{_CODE_RECORD_RE2}')
+"""
+
+EXTRACT_CODE_RECORDS_SQL = f"""
+select line_no, year_order, code,
+       case when libelle_long <> '' then libelle_long else libelle_court end as libelle,
+       libelle_court, libelle_long
+from ({CODE_RECORDS_SQL})
+"""
+
+PREFER_LABEL_SQL = f"select line_no, libelle from ({EXTRACT_CODE_RECORDS_SQL})"
+
+LATEST_PER_KEY_SQL = f"""
+select code, arg_max(libelle, (year_order, line_no)) as libelle, max(year_order) as year_order
+from ({EXTRACT_CODE_RECORDS_SQL}) group by code
+"""
+
+CODE_CATALOG_SQL = f"select code, libelle from ({LATEST_PER_KEY_SQL})"
+
+LENIENT_UTF8_SQL = f"""
+select line_no, year, regexp_replace({_LENIENT_SQL}, '\\r$', '') as line from addenda_lines
+"""
+
+EXTRACT_DELETE_RECORDS_SQL = f"""
+select line_no, year as annee_suppression,
+       regexp_extract(line, '{_DELETE_RECORD_RE2}', 2) as code,
+       {_strip_sql(f"regexp_extract(line, '{_DELETE_RECORD_RE2}', 1)")} as desc_addenda
+from ({LENIENT_UTF8_SQL})
+where year between 2014 and 2026 and regexp_matches(line, '{_DELETE_RECORD_RE2}')
+"""
+
+ENRICH_LEFT_SQL = f"""
+select d.line_no, d.code, d.desc_addenda, d.annee_suppression, c.libelle
+from ({EXTRACT_DELETE_RECORDS_SQL}) d left join ({CODE_CATALOG_SQL}) c on d.code = c.code
+"""
+
+DELETED_CODES_WITH_LABELS_SQL = f"select code, libelle, annee_suppression from ({ENRICH_LEFT_SQL})"
+
+QUARANTINE_BAD_BYTES_SQL = f"""
+select line_no, year, cast(octet_length(raw) - octet_length(encode({_LENIENT_SQL})) as integer) as bad_bytes,
+       regexp_replace({_LENIENT_SQL}, '\\r$', '') as repaired
+from addenda_lines
+where octet_length(raw) <> octet_length(encode({_LENIENT_SQL}))
+"""
+
+QUARANTINE_RELEASE_LINES_SQL = f"""
+select line_no, year, line,
+       regexp_matches(line, '(?s)^{_WS_RE2}*\\d+{_WS_RE2}+[A-Z0-9]{{3,6}}{_WS_RE2}+0') as heading
+from code_release_lines
+where not regexp_matches(line, '^{_WS_RE2}*$') and not regexp_matches(line, '{_CODE_RECORD_RE2}')
+"""
+
+RELEASE_COUNTS_SQL = f"""
+with hits as (
+  select 'order' as source, year, cast(regexp_matches(line, '{_CODE_RECORD_RE2}') as bigint) as hit
+  from code_release_lines where year between 2014 and 2026
+  union all
+  select 'addenda', year, cast(regexp_matches(line, '{_DELETE_RECORD_RE2}') as bigint)
+  from ({LENIENT_UTF8_SQL}) where year between 2014 and 2026
+)
+select source, year, sum(hit) as records from hits group by source, year
+union all
+select source, null, sum(hit) from hits group by source
+"""
+
+MISSING_PERIODS_SQL = """
+select s.source, cast(y.year as integer) as year
+from (values ('order'), ('addenda')) s(source), range(2014, 2027) y(year)
+where not exists (
+  select 1 from (select 'order' as source, year from code_release_lines
+                 union all select 'addenda', year from addenda_lines) p
+  where p.source = s.source and p.year = y.year)
+"""

@@ -142,10 +142,16 @@ def write_csv_bom(df: DataFrame, path: str, sep: str = ";", mode: str = "errorif
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", bom: bool = False
 ) -> DataFrame:
-    """Read back files written by :func:`write_csv` or :func:`write_csv_bom`."""
+    """Read back files written by :func:`write_csv` or :func:`write_csv_bom`.
+
+    An unquoted empty field is null and a quoted one an empty string; with ``bom`` both are
+    null, as that dialect writes them alike.
+    """
     df = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
