@@ -72,7 +72,7 @@ def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     docs = build_documents(pages(spark, root))
     out = run_dir(spark, "write_documents")
     write_documents(docs, f"{out}/files").write.parquet(f"{out}/manifest")
-    return read_documents(spark, f"{out}/files")
+    return read_documents(spark, f"{out}/files", manifest=spark.read.parquet(f"{out}/manifest"))
 
 
 # ---------------------------------------------------------------- reference SQL

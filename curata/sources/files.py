@@ -208,9 +208,13 @@ def write_documents(docs: DataFrame, folder: str, key: str = "doc_id", body: str
     return docs.select(key, body).mapInPandas(write, schema)
 
 
-def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, key: str = "doc_id", manifest: DataFrame | None = None) -> DataFrame:
     """Documents written by :func:`write_documents`, as ``(key, html)``, bytes decoded as
-    UTF-8."""
+    UTF-8.
+
+    Spark's file scan skips zero-length files; with the write's ``manifest`` every written
+    document is returned, an empty one as an empty string.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", DOCUMENT_FILE)
@@ -218,4 +222,7 @@ def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> Dat
         .load(folder)
     )
     k = F.regexp_extract(F.col("path"), rf"/{key}=([^/]+)/{DOCUMENT_FILE}$", 1).cast("long")
-    return files.select(k.alias(key), F.col("content").cast("string").alias("html"))
+    docs = files.select(k.alias(key), F.col("content").cast("string").alias("html"))
+    if manifest is None:
+        return docs
+    return manifest.select(key).join(docs, key, "left").select(key, F.coalesce(F.col("html"), F.lit("")).alias("html"))
