@@ -27,7 +27,7 @@ from curata.operators.tables import (
     split_pieces,
     successful,
 )
-from curata.session import read_table, run_dir, shared_root
+from curata.session import cut_lineage, read_table, run_dir, shared_root
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
@@ -46,13 +46,18 @@ def register_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_rows(spark: SparkSession, root: str, choose: str = "register") -> DataFrame:
-    """``url, table_idx, header, row_idx, cells`` of the register table of every page."""
-    return payload_tables(register_pages(spark, root), choose=choose)
+    """``url, table_idx, header, row_idx, cells`` of the register table of every page.
+
+    Pages are parsed once and the rows checkpointed to the shared folder: the linkage reads
+    them in several branches, and none of them parses a page again.
+    """
+    return cut_lineage(payload_tables(register_pages(spark, root), choose=choose))
 
 
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """The canonical substance dictionary of the composition table."""
-    return canonical_dictionary(read_table(spark, root, "substance_components"))
+    """The canonical substance dictionary of the composition table, checkpointed: the
+    exact join, the fuzzy join and the label lookup all read it."""
+    return cut_lineage(canonical_dictionary(read_table(spark, root, "substance_components")))
 
 
 # ---------------------------------------------------------------- builders
@@ -74,7 +79,7 @@ def build_pieces(products: DataFrame) -> DataFrame:
     pieces = split_pieces(products.withColumnRenamed("dci", "DCI_brute"), "DCI_brute")
     distinct = pieces.select("Substance_texte").distinct()
     norms = distinct.select("Substance_texte", normalize_text(F.col("Substance_texte")).alias("Substance_norm"))
-    return pieces.join(norms, "Substance_texte")
+    return cut_lineage(pieces.join(norms, "Substance_texte"))
 
 
 def build_cascade(pieces: DataFrame, dict_: DataFrame, cutoff: float = CUTOFF) -> DataFrame:

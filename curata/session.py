@@ -57,6 +57,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A table of whole pages can be a handful of small files, which a scan reads in a few
+    tasks; parsing pages is CPU work, so those rows are hashed over all cores first. A scan
+    that already yields enough partitions is left alone (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
     return df.checkpoint(eager=True)
