@@ -1,0 +1,109 @@
+"""Tables updated by merges or written by restartable steps, on shared storage.
+
+Parquet files cannot be rewritten in place, so every write goes to a new folder of its own,
+and a small commit file then records which folder is current. Commit files are numbered,
+written under a temporary name and renamed into place, so readers see either the previous
+or the new commit, never a partial one. Nothing is ever overwritten or deleted: a write that
+stops before its commit leaves the previous commit current, and the rerun writes a new
+folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMITS = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def last_commit(spark: SparkSession, folder: str) -> tuple[int, str, str] | None:
+    """``(number, label, data path)`` of the newest commit in ``folder``, or None."""
+    p, fs = _fs(spark, f"{folder}/{COMMITS}")
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    numbers = sorted(int(n) for n in names if n.isdigit())
+    if not numbers:
+        return None
+    f, _ = _fs(spark, f"{folder}/{COMMITS}/{numbers[-1]:010d}")
+    stream = fs.open(f)
+    try:
+        data = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+    label, _, path = data.partition("\n")
+    return numbers[-1], label, path
+
+
+def commit(spark: SparkSession, folder: str, label: str, path: str) -> None:
+    """Records ``path`` as the current data of ``folder``, under ``label``."""
+    previous = last_commit(spark, folder)
+    number = previous[0] + 1 if previous else 0
+    tmp, fs = _fs(spark, f"{folder}/{COMMITS}/.{number:010d}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(f"{label}\n{path}".encode("utf-8")))
+    out.close()
+    target, _ = _fs(spark, f"{folder}/{COMMITS}/{number:010d}")
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"commit {number} of {folder} was written by another writer")
+
+
+def new_data_path(folder: str, label: str) -> str:
+    """A folder for one write attempt, never used before."""
+    return f"{folder}/data/{label}-{uuid.uuid4().hex}"
+
+
+def merge_rows(current: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``current`` with the rows of every key present in ``changes`` replaced by those
+    rows; keys absent from ``changes`` keep their row."""
+    if current is None:
+        return changes
+    kept = current.join(changes.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(changes)
+
+
+def merge_version(
+    spark: SparkSession, folder: str, label: str, changes: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Merges ``changes`` into the table in ``folder`` as a new version labelled ``label``,
+    commits it and returns it."""
+    previous = last_commit(spark, folder)
+    current = spark.read.parquet(previous[2]) if previous else None
+    path = new_data_path(folder, label)
+    merge_rows(current, changes, keys).write.parquet(path)
+    commit(spark, folder, label, path)
+    return spark.read.parquet(path)
+
+
+def committed_step(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The data of a restartable step: read back when ``folder`` has a commit, else built
+    with ``build()``, written to a new folder and committed."""
+    done = last_commit(spark, folder)
+    if done is None:
+        path = new_data_path(folder, "step")
+        build().write.parquet(path)
+        commit(spark, folder, "done", path)
+        done = last_commit(spark, folder)
+    return spark.read.parquet(done[2])
+
+
+def commit_snapshot(spark: SparkSession, folder: str, label: str, df: DataFrame) -> DataFrame:
+    """Writes ``df`` to a new folder, commits it as the current data of ``folder`` and
+    returns it."""
+    path = new_data_path(folder, label)
+    df.write.parquet(path)
+    commit(spark, folder, label, path)
+    return spark.read.parquet(path)

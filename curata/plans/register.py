@@ -27,6 +27,7 @@ from curata.operators.tables import (
     split_pieces,
     successful,
 )
+from curata.operators.versioned import commit, committed_step, last_commit, new_data_path
 from curata.session import cut_lineage, read_table, run_dir, shared_root
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
@@ -372,21 +373,15 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
-
-
 def _step(spark: SparkSession, path: str, build, export=None) -> DataFrame:
-    """Runs a step once: a completed step (its ``_SUCCESS`` marker) is read back, an
-    incomplete one is rewritten from scratch, so a restart neither loses nor repeats rows."""
-    if not _done(spark, f"{path}/table"):
-        build().write.mode("overwrite").parquet(f"{path}/table")
-    stored = spark.read.parquet(f"{path}/table")
-    if export is not None and not _done(spark, f"{path}/export"):
-        export(stored, f"{path}/export")
+    """Runs a step once: a committed step is read back; one without a commit is built again
+    into a new folder and committed, so a restart neither loses nor repeats rows. The export
+    of a step is committed the same way."""
+    stored = committed_step(spark, f"{path}/table", build)
+    if export is not None and last_commit(spark, f"{path}/export") is None:
+        target = new_data_path(f"{path}/export", "export")
+        export(stored, target)
+        commit(spark, f"{path}/export", "export", target)
     return stored
 
 
@@ -397,7 +392,7 @@ def register_linkage(spark: SparkSession, root: str, job_dir: str, cutoff: float
     output is written once, and a restart skips what is complete.
     """
     def bom(df, path):
-        write_csv_bom(df, path, mode="overwrite")
+        write_csv_bom(df, path)
 
     products = _step(spark, f"{job_dir}/products", lambda: build_products(register_rows(spark, root)))
     cascade = _step(

@@ -22,7 +22,8 @@ from curata.operators.records import (
     latest_per_key,
     rejected_code_lines,
 )
-from curata.session import read_table, run_dir
+from curata.operators.versioned import last_commit, merge_version
+from curata.session import read_table, run_dir, shared_root
 from curata.sources.files import read_csv, write_csv
 
 FIRST_YEAR, LAST_YEAR = 2014, 2026
@@ -319,3 +320,53 @@ where not exists (
                  union all select 'addenda', year from addenda_lines) p
   where p.source = s.source and p.year = y.year)
 """
+
+DELETED_CODES_STREAM_SQL = f"select code, libelle, annee_suppression, line_no from ({ENRICH_LEFT_SQL})"
+
+
+# ---------------------------------------------------------------- stored catalog
+
+
+def merge_release_year(spark: SparkSession, lines: DataFrame, folder: str, year: int) -> DataFrame:
+    """Merges one release year into the stored catalog ``(code, libelle, year)``: every code
+    of that year's records takes its record of greatest ``line_no``; other codes stay."""
+    recs = extract_code_records(lines.filter(F.col("year") == year))
+    changes = latest_per_key(recs, "code", "libelle", "year_order", "line_no", keep_version=True).select(
+        "code", "libelle", F.col("year_order").alias("year")
+    )
+    return merge_version(spark, folder, str(year), changes, ["code"])
+
+
+def upsert_catalog(
+    spark: SparkSession, lines: DataFrame, folder: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
+    """Merges the release years after the last merged one, in ascending order, into the
+    stored catalog in ``folder`` and returns the stored table.
+
+    Each merge commits a version labelled with its year, so the last commit records the last
+    merged year and a stopped run resumes after it. Merging is idempotent, as a merge
+    replaces rows by key.
+    """
+    done = last_commit(spark, folder)
+    start = max(first, int(done[1]) + 1) if done else first
+    for year in range(start, last + 1):
+        merge_release_year(spark, lines, folder, year)
+    final = last_commit(spark, folder)
+    if final is None:
+        return spark.createDataFrame([], "code string, libelle string, year int")
+    return spark.read.parquet(final[2])
+
+
+def code_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The code catalog kept as a stored table and merged one release year at a time.
+
+    The table lives below the shared folder under a name derived from the input's size and
+    modification time, so a rerun over the same input resumes instead of starting over.
+    """
+    from curata.plans.register import _fingerprint
+
+    table = f"{root.rstrip('/')}/code_release_lines.parquet"
+    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{_fingerprint(spark, [table])}"
+    return upsert_catalog(spark, read_table(spark, root, "code_release_lines"), folder)
+
+CODE_CATALOG_UPSERT_SQL = LATEST_PER_KEY_SQL.replace("max(year_order) as year_order", "max(year_order) as year")

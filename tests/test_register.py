@@ -124,11 +124,11 @@ def test_restartable_linkage_resumes_without_duplicates(spark, data_dir, tmp_pat
     job = str(tmp_path / "linkage")
     first = register.register_linkage(spark, folder, job)
     want = {k: multiset(v.collect()) for k, v in first.items()}
-    # a stop after the links were persisted: later outputs are lost and the run resumes
+    # a stop after the links were persisted: the later steps never committed
     import shutil
 
     shutil.rmtree(f"{job}/unmatched_summary")
-    shutil.rmtree(f"{job}/product_substances/export")
+    shutil.rmtree(f"{job}/product_substances/export/_commits")
     again = register.register_linkage(spark, folder, job)
     assert {k: multiset(v.collect()) for k, v in again.items()} == want
     assert want["unmatched_summary"] == multiset(register.unmatched_summary(spark, folder).collect())
