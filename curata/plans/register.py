@@ -302,7 +302,7 @@ def approx_distinct_ingredients(spark: SparkSession, root: str, rsd: float = 0.0
     HyperLogLog++ estimates both in one aggregation; when an estimate is small the exact
     count is cheap and is used instead.
     """
-    cascade = cascade_frame(spark, root).select("Substance_norm", "Code_substance").cache()
+    cascade = cut_lineage(cascade_frame(spark, root).select("Substance_norm", "Code_substance"))
     columns = {
         "distinct_norm": F.col("Substance_norm"),
         "distinct_unmatched": F.when(F.col("Code_substance").isNull(), F.col("Substance_norm")),
@@ -316,10 +316,16 @@ def approx_distinct_ingredients(spark: SparkSession, root: str, rsd: float = 0.0
 
 
 def frequent_values(df: DataFrame, value: str, counters: int) -> DataFrame:
-    """Candidate heavy hitters: per partition, a Misra-Gries summary with ``counters``
-    counters keeps every value above ``1/(counters+1)`` of that partition's rows, so every
-    value above that share of all rows is kept by at least one partition."""
-    schema = T.StructType([T.StructField(value, df.schema[value].dataType)])
+    """At most ``counters`` candidate heavy hitters of ``value``, containing every value that
+    holds more than ``2 / (counters + 1)`` of all rows.
+
+    Each partition keeps a Misra-Gries summary with ``counters`` counters (every counter
+    undercounts its value by at most the partition's rows / (counters + 1)); the summaries
+    are merged by summing counters, and the ``counters`` largest sums are kept. The counters
+    sum to at most the number of rows, so at most ``counters`` values can exceed
+    ``rows / (counters + 1)`` after merging, and every value above twice that share does.
+    """
+    schema = T.StructType([T.StructField(value, df.schema[value].dataType), T.StructField("_c", T.LongType())])
 
     def summarise(batches):
         counts: dict = {}
@@ -334,20 +340,22 @@ def frequent_values(df: DataFrame, value: str, counters: int) -> DataFrame:
                         counts[key] -= 1
                         if counts[key] == 0:
                             del counts[key]
-        yield pd.DataFrame({value: list(counts)})
+        yield pd.DataFrame({value: list(counts), "_c": list(counts.values())}, columns=[value, "_c"])
 
-    return df.select(value).mapInPandas(summarise, schema).distinct()
+    merged = df.select(value).mapInPandas(summarise, schema).groupBy(value).agg(F.sum("_c").alias("_c"))
+    return merged.orderBy(F.col("_c").desc(), F.col(value)).limit(counters).select(value)
 
 
 def approx_top_unmatched(spark: SparkSession, root: str, k: int = 20, share: float = 0.01) -> DataFrame:
     """The most frequent unmatched normalised texts (occurrences before any distinct).
 
-    Candidates come from per-partition Misra-Gries summaries sized so that every value above
-    ``share`` of all occurrences survives; the candidates - at most a few hundred per
-    partition, so broadcasting them is bounded - are then counted in one filtered pass.
+    Candidates come from merged Misra-Gries summaries sized so that every value above
+    ``share`` of all occurrences survives. There are at most ``2 / share`` of them whatever
+    the data size, so they are broadcast, and their occurrences are counted exactly in one
+    pass: each estimate is exact.
     """
     occ = cascade_frame(spark, root).filter(F.col("Code_substance").isNull()).select("Substance_norm")
-    occ = occ.filter(F.col("Substance_norm").isNotNull()).cache()
+    occ = cut_lineage(occ.filter(F.col("Substance_norm").isNotNull()))
     counters = int(2 / share)
     cands = frequent_values(occ, "Substance_norm", counters)
     counted = occ.join(F.broadcast(cands), "Substance_norm", "left_semi").groupBy("Substance_norm").agg(
