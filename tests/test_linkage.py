@@ -143,3 +143,14 @@ def test_cutoff_below_two_thirds_is_refused(spark):
     q = spark.createDataFrame([("A",)], "q string")
     with pytest.raises(ValueError):
         fuzzy_best_match(q, q.withColumnRenamed("q", "k"), "q", "k", cutoff=0.5)
+
+
+def test_salted_hot_tokens_give_the_same_matches(spark):
+    # made-up keys and queries sharing frequent bigrams; every token counts as hot
+    keys = [f"PARA{c}ETAMOL{d}" for c in "ABCD" for d in "XYZ"] + ["CODEINE", "CAFEINE"]
+    queries = [f"PARA{c}ETAMO{d}" for c in "ABCE" for d in "XY"] + ["CODEINA", "QQ"]
+    q = spark.createDataFrame([(x,) for x in queries], "q string")
+    k = spark.createDataFrame([(x,) for x in keys], "k string")
+    salted = fuzzy_best_match(q, k, "q", "k", hot_token=1, salts=3).collect()
+    got = {r["q"]: (r["matched_key"], round(r["score"], 9)) for r in salted}
+    assert got == brute_best(queries, keys)
