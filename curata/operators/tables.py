@@ -33,14 +33,16 @@ def response_status(responses: DataFrame, source: str) -> DataFrame:
 
 
 def successful(responses: DataFrame, strict: bool = False) -> DataFrame:
-    """Responses with status 200. In strict mode a 4xx or 5xx status fails the job."""
+    """Responses with status 200. In strict mode a 4xx or 5xx status fails the job.
+
+    The strict check is its own small job that stops at the first offending response, so
+    the optimizer cannot skip it by reordering the filter.
+    """
     status = F.col("status")
     if strict:
-        check = F.when(
-            status.between(400, 599),
-            F.raise_error(F.concat(F.lit("HTTP error "), status.cast("string"), F.lit(" for "), F.col("url"))),
-        ).otherwise(F.lit(True))
-        return responses.filter(check & (status == 200))
+        bad = responses.filter(status.between(400, 599)).select("url", "status").limit(1).collect()
+        if bad:
+            raise RuntimeError(f"HTTP error {bad[0]['status']} for {bad[0]['url']}")
     return responses.filter(status == 200)
 
 

@@ -116,3 +116,21 @@ def test_documents_round_trip(spark, tmp_path):
     assert open(f"{out}/doc_id=1/document.html", "rb").read() == "<p>é</p>".encode()
     back = sorted(tuple(r) for r in read_documents(spark, out, manifest=manifest).collect())
     assert back == [(1, "<p>é</p>"), (22, "")]
+
+
+def test_response_filters(spark):
+    import pytest
+
+    from curata.operators.tables import response_status, route, successful
+
+    # made-up responses
+    rows = [("u1", 200, "Text/HTML", None), ("u2", 404, "text/html", None), ("u3", None, None, "timeout"),
+            ("u4", 200, None, None)]
+    df = spark.createDataFrame(rows, "url string, status int, content_type string, error string")
+    got = {r["url"]: (r["ok"], r["reason"]) for r in response_status(df, "s").collect()}
+    assert got == {"u1": (True, None), "u2": (False, "http 404"), "u3": (False, "timeout"), "u4": (True, None)}
+    assert sorted(r["url"] for r in successful(df).collect()) == ["u1", "u4"]
+    routes = {r["url"]: r["r"] for r in successful(df).select("url", route("content_type").alias("r")).collect()}
+    assert routes == {"u1": "html", "u4": "delimited"}
+    with pytest.raises(Exception, match="HTTP error 404"):
+        successful(df, strict=True).collect()
