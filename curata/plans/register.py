@@ -9,6 +9,7 @@ the composition file that provides the dictionary.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from curata.operators.keys import surrogate_codes
 from curata.operators.linkage import canonical_dictionary, fuzzy_best_match, link_values
 from curata.operators.tables import (
     drop_empty_cell_columns,
+    response_status,
     long_cells,
     register_fields,
     resolve_columns,
@@ -32,6 +34,8 @@ from curata.session import cut_lineage, read_table, run_dir, shared_root
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
+log = logging.getLogger(__name__)
+
 CUTOFF = 0.8
 # Estimates below this are replaced by exact counts, which are cheap at that size.
 EXACT_BELOW = 2000
@@ -130,10 +134,16 @@ def cascade_frame(spark: SparkSession, root: str, cutoff: float = CUTOFF) -> Dat
     return build_cascade(build_pieces(products), dictionary(spark, root), cutoff)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, bom_export: bool = True, sort: list | None = None) -> DataFrame:
+def _stored(
+    spark: SparkSession, df: DataFrame, name: str, bom_export: bool = True, sort: list | None = None,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
     """Writes ``df`` once as Parquet below the shared folder, exports it as ``;``-separated
-    UTF-8 with byte-order mark next to it, and returns the stored rows."""
+    UTF-8 with byte-order mark next to it, and returns the stored rows. ``skipped``, the
+    responses left out, is written beside them as a report."""
     base = run_dir(spark, name)
+    if skipped is not None:
+        skipped.write.parquet(f"{base}/skipped")
     df.write.parquet(f"{base}/table")
     stored = spark.read.parquet(f"{base}/table")
     if bom_export:
@@ -273,10 +283,13 @@ def unmatched_detail(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unmatched texts with the number of products using them, exported largest first."""
     summary = summary_of(unmatched_of(cascade_frame(spark, root)))
-    return _stored(
+    stored = _stored(
         spark, summary, "unmatched_summary",
         sort=[F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"],
     )
+    for row in top_of(stored, 5).collect():
+        log.info("unmatched: %s (%s) in %d products", row["Substance_norm"], row["Substance_texte"], row["Nb_medicaments"])
+    return stored
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +303,8 @@ def web_table_export(spark: SparkSession, root: str) -> DataFrame:
     rows = register_rows(spark, root, choose="first")
     cells = drop_empty_cell_columns(long_cells(rows))
     clean = cells.select("url", "row_idx", "column_name", "value")
-    return _stored(spark, clean, "web_table_export", sort=["url", "row_idx"])
+    report = response_status(read_table(spark, root, "register_responses"), "register_responses").filter(~F.col("ok"))
+    return _stored(spark, clean, "web_table_export", sort=["url", "row_idx"], skipped=report)
 
 
 # ---------------------------------------------------------------- approximate reports
