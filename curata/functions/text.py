@@ -92,7 +92,7 @@ def normalize_language_tag(c: Column | str) -> Column:
 def fold_accents_upper(s: pd.Series) -> pd.Series:
     """NFD, drop combining marks (category Mn), then full Unicode upper case.
 
-    Python's ``unicodedata`` is the reference for these tables, hence a pandas UDF.
+    Spark has no Unicode normaliser and Python's ``unicodedata`` has one, hence a pandas UDF.
     """
 
     def fold(v):

@@ -65,7 +65,7 @@ def write_csv_bom_job(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, out, COMPOSITION_SCHEMA, sep=";", bom=True)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements (SQL)
 # DuckDB statements over the input tables that state what the jobs above return.
 
 DISTINCT_ROWS_SQL = "select distinct code_substance, libelle_substance, nature_composant from substance_components"

@@ -75,7 +75,7 @@ def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(spark, f"{out}/files", manifest=spark.read.parquet(f"{out}/manifest"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements (SQL)
 # DuckDB statements over the input tables that state what the jobs above return.
 
 _DISTINCT_PAGES_SQL = "select doc_id, page_no, any_value(text) as text from page_texts group by doc_id, page_no"

@@ -113,7 +113,7 @@ def fetch_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return fetch_with_cache(urls, recorded, lambda: http_get(timeout=15.0))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements (SQL)
 # DuckDB statement over the input tables that states what the job above returns.
 
 FILTER_RESPONSES_SQL = """

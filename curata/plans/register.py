@@ -8,7 +8,6 @@ the composition file that provides the dictionary.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 import pandas as pd
@@ -30,7 +29,7 @@ from curata.operators.tables import (
     successful,
 )
 from curata.operators.versioned import commit, committed_step, last_commit, new_data_path
-from curata.session import cut_lineage, read_table, run_dir, shared_root
+from curata.session import cut_lineage, input_fingerprint, read_table, run_dir, shared_root
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
@@ -381,20 +380,6 @@ def approx_top_unmatched(spark: SparkSession, root: str, k: int = 20, share: flo
 # ---------------------------------------------------------------- restartable job
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the inputs' paths, sizes and modification times, from the file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256()
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        h.update(f"{p}|{summary.getLength()}|{status.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
-
-
 def _step(spark: SparkSession, path: str, build, export=None) -> DataFrame:
     """Runs a step once: a committed step is read back; one without a commit is built again
     into a new folder and committed, so a restart neither loses nor repeats rows. The export
@@ -438,11 +423,11 @@ def register_linkage_restart(spark: SparkSession, root: str) -> DataFrame:
     rerun over the same inputs resumes where a stopped run ended.
     """
     inputs = [f"{root.rstrip('/')}/register_responses.parquet", f"{root.rstrip('/')}/substance_components.parquet"]
-    job_dir = f"{shared_root(spark)}/curata/register_linkage/{_fingerprint(spark, inputs)}"
+    job_dir = f"{shared_root(spark)}/curata/register_linkage/{input_fingerprint(spark, inputs)}"
     return register_linkage(spark, root, job_dir)["unmatched_summary"]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements (SQL)
 # DuckDB statement over the input tables that states what the job above returns.
 
 ROUTE_BY_CONTENT_TYPE_SQL = """

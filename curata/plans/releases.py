@@ -23,7 +23,7 @@ from curata.operators.records import (
     rejected_code_lines,
 )
 from curata.operators.versioned import last_commit, merge_version
-from curata.session import read_table, run_dir, shared_root
+from curata.session import input_fingerprint, read_table, run_dir, shared_root
 from curata.sources.files import read_csv, write_csv
 
 FIRST_YEAR, LAST_YEAR = 2014, 2026
@@ -219,7 +219,7 @@ def missing_periods(spark: SparkSession, root: str) -> DataFrame:
     return source_years(spark).join(present, ["source", "year"], "left_anti")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements (SQL)
 # DuckDB statements over the input tables that state what the jobs above return; the tests
 # compare each job with its statement. Patterns are RE2; whitespace is Python's str.isspace.
 
@@ -363,10 +363,8 @@ def code_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     The table lives below the shared folder under a name derived from the input's size and
     modification time, so a rerun over the same input resumes instead of starting over.
     """
-    from curata.plans.register import _fingerprint
-
     table = f"{root.rstrip('/')}/code_release_lines.parquet"
-    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{_fingerprint(spark, [table])}"
+    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{input_fingerprint(spark, [table])}"
     return upsert_catalog(spark, read_table(spark, root, "code_release_lines"), folder)
 
 CODE_CATALOG_UPSERT_SQL = LATEST_PER_KEY_SQL.replace("max(year_order) as year_order", "max(year_order) as year")

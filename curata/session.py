@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,6 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped once per session into the shared folder and added with
     ``addPyFile``, so jobs work whatever directory the application starts from.
     """
-    import hashlib
     import io
     import os
     import zipfile
@@ -108,3 +108,17 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     sc._curata_shipped = True
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the inputs' paths, sizes and modification times, from the file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        h.update(f"{p}|{summary.getLength()}|{status.getModificationTime()}".encode())
+    return h.hexdigest()[:16]

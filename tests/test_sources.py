@@ -3,7 +3,6 @@ yearly text scans, CSV and document round trips."""
 
 import glob
 
-from pyspark.sql import functions as F
 
 from curata.sources.files import (
     COMPOSITION_SCHEMA,
