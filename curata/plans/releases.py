@@ -8,7 +8,7 @@ DataFrame-level builders next to them take any line table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -324,6 +324,44 @@ where not exists (
 DELETED_CODES_STREAM_SQL = f"select code, libelle, annee_suppression, line_no from ({ENRICH_LEFT_SQL})"
 
 
+# ---------------------------------------------------------------- code history
+
+
+def yearly_labels(lines: DataFrame) -> DataFrame:
+    """``code, year, libelle``: each code's label in each release that holds it, from the
+    release's record of greatest ``line_no``."""
+    recs = extract_code_records(lines)
+    best = recs.groupBy("code", "year_order").agg(F.max_by("libelle", "line_no").alias("libelle"))
+    return best.select("code", F.col("year_order").alias("year"), "libelle")
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every release year in which a code's label differs from its label in the previous
+    release holding the code; a code's first release gives a row with a null previous label.
+
+    The window runs per code over at most one row per release year, so it stays small
+    however many codes there are.
+    """
+    labels = yearly_labels(release_lines(spark, root))
+    w = Window.partitionBy("code").orderBy("year")
+    prev = labels.select("code", "year", "libelle", F.lag("libelle").over(w).alias("previous_libelle"),
+                         F.lag("year").over(w).alias("previous_year"))
+    return prev.filter(F.col("previous_year").isNull() | (F.col("libelle") != F.col("previous_libelle")))
+
+
+def code_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per code, its first and last release year, the number of releases holding it, and
+    whether it is retired: absent from the latest release present in the table."""
+    lines = release_lines(spark, root)
+    years = yearly_labels(lines).groupBy("code").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("n_releases")
+    )
+    latest = lines.agg(F.max("year")).first()[0]
+    return years.select(
+        "code", "first_year", "last_year", "n_releases", (F.col("last_year") < F.lit(latest)).alias("retired")
+    )
+
+
 # ---------------------------------------------------------------- stored catalog
 
 
@@ -368,3 +406,23 @@ def code_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert_catalog(spark, read_table(spark, root, "code_release_lines"), folder)
 
 CODE_CATALOG_UPSERT_SQL = LATEST_PER_KEY_SQL.replace("max(year_order) as year_order", "max(year_order) as year")
+
+_YEARLY_LABELS_SQL = f"""
+select code, year_order as year, arg_max(libelle, line_no) as libelle
+from ({EXTRACT_CODE_RECORDS_SQL}) group by code, year_order
+"""
+
+LABEL_HISTORY_SQL = f"""
+select code, year, libelle, previous_libelle, previous_year from (
+  select code, year, libelle,
+         lag(libelle) over (partition by code order by year) as previous_libelle,
+         lag(year) over (partition by code order by year) as previous_year
+  from ({_YEARLY_LABELS_SQL}))
+where previous_year is null or libelle <> previous_libelle
+"""
+
+CODE_LIFECYCLE_SQL = f"""
+select code, min(year) as first_year, max(year) as last_year, count(*) as n_releases,
+       max(year) < (select max(year) from code_release_lines where year between 2014 and 2026) as retired
+from ({_YEARLY_LABELS_SQL}) group by code
+"""
