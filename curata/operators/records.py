@@ -79,9 +79,17 @@ def extract_delete_records(
     )
 
 
-@F.pandas_udf(T.StringType())
-def _decode_ignoring_errors(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
+def _lenient_decoder():
+    def decode(raw: pd.Series) -> pd.Series:
+        return raw.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
+
+    # Marked non-deterministic only so that the optimizer evaluates it once per row, where
+    # it is written, instead of once for each filter and projection reading the line. Built
+    # here so that the function travels to the workers by value.
+    return F.pandas_udf(decode, T.StringType()).asNondeterministic()
+
+
+_decode_ignoring_errors = _lenient_decoder()
 
 
 def lenient_utf8(raw: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.session import spread
+from curata.session import prepare, spread
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -177,6 +177,7 @@ def html_list_items(
                 {"year": "Int32", "span_idx": "Int32"}
             )
 
+    prepare(pages.sparkSession)
     return spread(pages.select("url", F.col("year").cast("int"), "body"), "url").mapInPandas(run, LIST_ITEM_SCHEMA)
 
 
@@ -283,6 +284,7 @@ def html_tables(pages: DataFrame, first_only: bool = False) -> DataFrame:
                 {"table_idx": "Int32", "row_idx": "Int32"}
             )
 
+    prepare(pages.sparkSession)
     return spread(pages.select("url", "body"), "url").mapInPandas(run, TABLE_SCHEMA)
 
 
@@ -331,6 +333,7 @@ def delimited_payloads(pages: DataFrame, sep: str = ";") -> DataFrame:
                     rows.append((url, header, r_idx, cells))
             yield pd.DataFrame(rows, columns=PAYLOAD_SCHEMA.fieldNames()).astype({"row_idx": "Int32"})
 
+    prepare(pages.sparkSession)
     return spread(pages.select("url", "body"), "url").mapInPandas(run, PAYLOAD_SCHEMA)
 
 
@@ -369,6 +372,7 @@ def chosen_table_headers(pages: DataFrame) -> DataFrame:
                     rows.append((url, idx, found[idx][1]))
             yield pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames()).astype({"table_idx": "Int32"})
 
+    prepare(pages.sparkSession)
     return spread(pages.select("url", "body"), "url").mapInPandas(run, HEADER_SCHEMA)
 
 
@@ -401,4 +405,5 @@ def payload_tables(pages: DataFrame, choose: str = "register", sep: str = ";") -
                 {"table_idx": "Int32", "row_idx": "Int32"}
             )
 
+    prepare(pages.sparkSession)
     return spread(pages.select("url", "route", "body"), "url").mapInPandas(run, TABLE_SCHEMA)
