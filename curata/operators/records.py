@@ -1,16 +1,14 @@
 """Record extraction from yearly release lines, and consolidation of versioned code lists.
 
 All operators here are single-stage projections and filters, plus one partial/final
-aggregation for :func:`latest_per_key`; no Python runs on the executors except the lenient
-UTF-8 decoder, and that only sees the rare lines that are not valid UTF-8.
+aggregation for :func:`latest_per_key`. Everything is a JVM expression, so the release jobs
+run inside whole-stage code generation without any Python on the executors.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curata.functions.text import WS, drop_trailing_cr, is_blank, prefer_label, strip_text
 
@@ -79,29 +77,29 @@ def extract_delete_records(
     )
 
 
-def _lenient_decoder():
-    def decode(raw: pd.Series) -> pd.Series:
-        return raw.map(lambda b: None if b is None else bytes(b).decode("utf-8", errors="ignore"))
-
-    # Marked non-deterministic only so that the optimizer evaluates it once per row, where
-    # it is written, instead of once for each filter and projection reading the line. Built
-    # here so that the function travels to the workers by value.
-    return F.pandas_udf(decode, T.StringType()).asNondeterministic()
-
-
-_decode_ignoring_errors = _lenient_decoder()
+# Hex pairs of one complete UTF-8 sequence (RFC 3629: no overlong forms, no surrogates, at
+# most U+10FFFF) in group 1, or else any single byte. Scanning a line's hex digits with it
+# keeps every valid sequence and skips every other byte, one at a time.
+UTF8_SEQUENCE_HEX = (
+    "([0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F])|[0-9A-F]{2}"
+)
 
 
 def lenient_utf8(raw: Column | str) -> Column:
-    """Decode bytes as UTF-8, removing every byte that is not part of a valid sequence.
+    """Decode bytes as UTF-8, removing every byte that is not part of a valid sequence;
+    valid sequences, a genuine U+FFFD included, are kept.
 
-    Valid lines (nearly all) are decoded JVM-side; only invalid ones reach the Python
-    decoder, which receives null for every other row.
+    Valid lines (nearly all) are cast directly; the others are repaired by keeping the
+    valid sequences of their hex form. Both paths are JVM expressions.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     as_text = raw.cast("string")
-    valid = F.is_valid_utf8(as_text)
-    return F.when(valid, as_text).otherwise(_decode_ignoring_errors(F.when(~valid, raw)))
+    kept = F.regexp_extract_all(F.hex(raw), F.lit(UTF8_SEQUENCE_HEX), 1)
+    repaired = F.decode(F.unhex(F.array_join(kept, "")), "UTF-8")
+    return F.when(F.is_valid_utf8(as_text), as_text).otherwise(repaired)
 
 
 def decode_lines(

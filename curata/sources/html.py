@@ -189,21 +189,17 @@ def _cell_text(node: _Node) -> str | None:
     return text or None
 
 
-def _is_hidden(node: _Node) -> bool:
-    style = node.attrs.get("style", "").replace(" ", "").lower()
-    return "display:none" in style
-
-
 def tables(html: str):
     """``(table_idx, header, rows)`` for every ``table`` element of a page.
 
-    The header is the ``th`` texts of ``thead`` (several header rows joined per column with
-    a space), else the leading rows made only of ``th``; with none, ``0, 1, 2, ...``. Rows
-    of nested tables belong to the nested table. ``colspan`` repeats a cell; short rows
+    Every ``table`` element counts, in document order. The header is the ``th`` texts of
+    ``thead`` (several header rows joined per column with a space), else the leading rows
+    made only of ``th``; with none, ``0, 1, 2, ...``. Every other ``tr`` is a row with one
+    cell per ``td`` or ``th``; rows of nested tables belong to the nested table. Short rows
     are padded with nulls to the header width.
     """
     root = parse_html(html)
-    all_tables = [n for n in root.iter() if n.tag == "table" and not _is_hidden(n)]
+    all_tables = [n for n in root.iter() if n.tag == "table"]
     out = []
     for t_idx, table in enumerate(all_tables):
         head_rows, body_rows = [], []
@@ -212,14 +208,10 @@ def tables(html: str):
         for tr, in_head in ordered:
             cells, all_th = [], True
             for cell in tr.children:
-                if isinstance(cell, str) or cell.tag not in ("td", "th") or _is_hidden(cell):
+                if isinstance(cell, str) or cell.tag not in ("td", "th"):
                     continue
                 all_th = all_th and cell.tag == "th"
-                try:
-                    span = max(1, int(cell.attrs.get("colspan", "1") or 1))
-                except ValueError:
-                    span = 1
-                cells.extend([_cell_text(cell)] * span)
+                cells.append(_cell_text(cell))
             (head_rows if in_head else body_rows).append((cells, all_th))
         if not head_rows:
             while body_rows and body_rows[0][1] and body_rows[0][0]:
@@ -235,8 +227,6 @@ def tables(html: str):
             header = [str(i) for i in range(width)]
         rows = []
         for cells, _ in body_rows:
-            if not cells:
-                continue
             rows.append(cells + [None] * (len(header) - len(cells)))
         out.append((t_idx, header, rows))
     return out
@@ -245,7 +235,7 @@ def tables(html: str):
 def _collect_rows(node: _Node, in_head: bool, out: list) -> None:
     """Rows of ``node`` in document order, not descending into nested tables."""
     for child in node.children:
-        if isinstance(child, str) or child.tag == "table" or _is_hidden(child):
+        if isinstance(child, str) or child.tag == "table":
             continue
         if child.tag == "tr":
             out.append((child, in_head))

@@ -16,13 +16,13 @@ from curata.sources.files import (
 )
 from curata.sources.html import delimited_records, list_items, tables
 
-# A made-up register page: a decoy table, then a table with a header, an entity, a colspan,
-# an unclosed <br>, omitted closing tags and a short row.
+# A made-up register page: a decoy table, then a table with a header, an entity, a spanning
+# cell, an unclosed <br>, omitted closing tags, a short row and an empty row.
 PAGE = """<html><body><table><tr><td>decoy</td></tr></table>
 <table class=r><thead><tr><th>Nom du médicament</th><th>DCI</th><th>Conditionnement</th></tr></thead>
 <tbody><tr><td> Doliprane&nbsp;500 </td><td>PARACETAMOL / caféine<br></td><td>boîte &amp; 8</td>
 <tr><td colspan=2>x</td><td>y
-<tr><td>solo</td></tbody></table></body></html>"""
+<tr><td>solo</td><tr></tr></tbody></table></body></html>"""
 
 
 def test_tables_structure():
@@ -33,8 +33,9 @@ def test_tables_structure():
     assert header == ["Nom du médicament", "DCI", "Conditionnement"]
     assert rows == [
         ["Doliprane 500", "PARACETAMOL / caféine", "boîte & 8"],
-        ["x", "x", "y"],
+        ["x", "y", None],
         ["solo", None, None],
+        [None, None, None],
     ]
 
 

@@ -1,5 +1,7 @@
 """Column functions on small invented rows."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curata.functions.text import (
@@ -12,7 +14,13 @@ from curata.functions.text import (
     strip_code_prefix,
     strip_text,
 )
-from curata.operators.records import bad_byte_report, decode_lines, extract_code_records, extract_delete_records
+from curata.operators.records import (
+    bad_byte_report,
+    decode_lines,
+    extract_code_records,
+    extract_delete_records,
+    lenient_utf8,
+)
 
 
 def one(spark, expr, schema, *rows):
@@ -85,3 +93,19 @@ def test_delete_records(spark):
     df = spark.createDataFrame([(i, 2015, l) for i, l in enumerate(lines)], "line_no long, year int, line string")
     got = {r["line_no"]: (r["code"], r["desc_addenda"]) for r in extract_delete_records(df).collect()}
     assert got == {0: ("0DB12ZZ", "Excision of thing"), 3: ("0DB12ZZ", "Glued X")}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.binary(max_size=12), min_size=1, max_size=30))
+def test_lenient_utf8_equals_python_ignore(spark, blobs):
+    df = spark.createDataFrame([(i, 2014, b) for i, b in enumerate(blobs)], "line_no long, year int, raw binary")
+    got = {r["line_no"]: r["line"] for r in df.select("line_no", lenient_utf8("raw").alias("line")).collect()}
+    assert got == {i: b.decode("utf-8", errors="ignore") for i, b in enumerate(blobs)}
+
+
+def test_lenient_utf8_sequences(spark):
+    # made-up byte strings: overlong forms, surrogates, truncated and four-byte sequences
+    blobs = [b"\xc0\xaf", b"\xed\xa0\x80x", b"\xe2\x82", b"\xf0\x9f\x98\x80", b"\xf4\x90\x80\x80", b"a\xef\xbf\xbd\xffb"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i long, raw binary")
+    got = [r[0] for r in df.orderBy("i").select(lenient_utf8("raw")).collect()]
+    assert got == [b.decode("utf-8", errors="ignore") for b in blobs]
