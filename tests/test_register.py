@@ -27,9 +27,9 @@ def position(header, patterns):
     return None
 
 
-@pytest.fixture(scope="module")
-def linkage(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def linkage(spark, data_dir, request):
+    folder = f"{data_dir}/{request.param}"
     rows = register.register_rows(spark, folder).collect()
     comp = pd.read_parquet(f"{folder}/substance_components.parquet", columns=["code_substance", "libelle_substance"])
     best = {}
