@@ -20,10 +20,10 @@ from curata.operators.keys import surrogate_codes
 from curata.operators.linkage import canonical_dictionary, fuzzy_best_match, link_values
 from curata.operators.tables import (
     drop_empty_cell_columns,
-    response_status,
     long_cells,
     register_fields,
     resolve_columns,
+    response_status,
     route,
     split_pieces,
     successful,
@@ -129,6 +129,7 @@ def top_of(summary: DataFrame, k: int = 5) -> DataFrame:
 
 
 def cascade_frame(spark: SparkSession, root: str, cutoff: float = CUTOFF) -> DataFrame:
+    """Every ingredient occurrence of the register linked to the composition dictionary."""
     products = build_products(register_rows(spark, root))
     return build_cascade(build_pieces(products), dictionary(spark, root), cutoff)
 
