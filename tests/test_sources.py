@@ -134,3 +134,13 @@ def test_response_filters(spark):
     assert routes == {"u1": "html", "u4": "delimited"}
     with pytest.raises(Exception, match="HTTP error 404"):
         successful(df, strict=True).collect()
+
+
+def test_command_line_writes_the_job_result(spark, data_dir, tmp_path):
+    from curata.cli import main
+    from curata.plans import releases
+
+    out = str(tmp_path / "catalog")
+    main(["code_catalog", f"{data_dir}/sf0.001", out])
+    written = spark.read.parquet(out).collect()
+    assert sorted(map(tuple, written)) == sorted(map(tuple, releases.code_catalog(spark, f"{data_dir}/sf0.001").collect()))
