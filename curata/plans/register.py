@@ -29,7 +29,7 @@ from curata.operators.tables import (
     successful,
 )
 from curata.operators.versioned import commit, committed_step, last_commit, new_data_path
-from curata.session import cut_lineage, input_fingerprint, read_table, run_dir, shared_root
+from curata.session import cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
@@ -61,7 +61,8 @@ def register_rows(spark: SparkSession, root: str, choose: str = "register") -> D
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
     """The canonical substance dictionary of the composition table, checkpointed: the
     exact join, the fuzzy join and the label lookup all read it."""
-    return cut_lineage(canonical_dictionary(read_table(spark, root, "substance_components")))
+    components = read_table(spark, root, "substance_components").select("code_substance", "libelle_substance")
+    return cut_lineage(canonical_dictionary(spread(components)))
 
 
 # ---------------------------------------------------------------- builders
