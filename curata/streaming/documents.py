@@ -9,21 +9,33 @@ the pages arrived in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from curata.operators.versioned import commit_snapshot
 from curata.plans.documents import build_documents
 from curata.session import run_dir
-from curata.streaming.sources import run_available, stream_table
+from curata.streaming.sources import start, stream_table
 
 
-def collect_pages(pages: DataFrame, job_dir: str) -> DataFrame:
-    """Consumes the available ``pages (doc_id, page_no, text)`` stream into the page table
-    of ``job_dir`` and writes the assembled documents next to it; returns the documents."""
-    spark = pages.sparkSession
+def start_pages(pages: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+    """Starts appending the distinct pages of the ``pages (doc_id, page_no, text)`` stream
+    to the page table of ``job_dir``."""
     distinct = pages.select("doc_id", "page_no", "text").dropDuplicates(["doc_id", "page_no"])
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", f"{job_dir}/pages")
-    run_available(writer, f"{job_dir}/checkpoint")
-    return commit_snapshot(spark, f"{job_dir}/documents", "documents", build_documents(spark.read.parquet(f"{job_dir}/pages")))
+    return start(writer, f"{job_dir}/checkpoint", every)
+
+
+def documents_table(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Assembles the documents of the pages stored so far in ``job_dir`` and commits them as
+    the current documents table; callable at any time while the stream runs."""
+    docs = build_documents(spark.read.parquet(f"{job_dir}/pages"))
+    return commit_snapshot(spark, f"{job_dir}/documents", "documents", docs)
+
+
+def collect_pages(pages: DataFrame, job_dir: str) -> DataFrame:
+    """Consumes the available page stream into ``job_dir``; returns the documents."""
+    start_pages(pages, job_dir).awaitTermination()
+    return documents_table(pages.sparkSession, job_dir)
 
 
 def pages_to_html_stream(spark: SparkSession, root: str) -> DataFrame:

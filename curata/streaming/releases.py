@@ -17,12 +17,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from curata.operators.versioned import commit_snapshot, exists
 from curata.operators.records import decode_lines, extract_code_records, extract_delete_records
 from curata.plans.releases import FIRST_YEAR, LAST_YEAR, build_code_catalog, release_lines
 from curata.session import run_dir
-from curata.streaming.sources import run_available, stream_table
+from curata.streaming.sources import start, stream_table
 
 
 CHANGE_SCHEMA = "code string, libelle string, year int, line_no bigint"
@@ -46,10 +47,9 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return best.select("code", F.col("_b.libelle").alias("libelle"), F.col("_b.year").alias("year"))
 
 
-def maintain_catalog(lines: DataFrame, job_dir: str) -> DataFrame:
-    """Consumes the available ``lines (line_no, year, line)`` stream into the catalog kept
-    in ``job_dir``; returns the compacted catalog table ``code, libelle, year``."""
-    spark = lines.sparkSession
+def start_catalog(lines: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+    """Starts maintaining the catalog state of the ``lines (line_no, year, line)`` stream in
+    ``job_dir``; each micro-batch appends the codes it changed to the change log."""
     log = f"{job_dir}/changes"
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
@@ -58,27 +58,44 @@ def maintain_catalog(lines: DataFrame, job_dir: str) -> DataFrame:
         batch.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = latest_records(lines).writeStream.outputMode("update").foreachBatch(append_changes)
-    run_available(writer, f"{job_dir}/checkpoint")
+    return start(writer, f"{job_dir}/checkpoint", every)
+
+
+def catalog_table(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Compacts the change log of ``job_dir`` into the catalog ``code, libelle, year`` and
+    commits it as the current catalog; callable at any time while the stream runs."""
+    log = f"{job_dir}/changes"
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(log) if exists(spark, log) else spark.createDataFrame([], CHANGE_SCHEMA)
     return commit_snapshot(spark, f"{job_dir}/catalog", "catalog", compact_changes(changes))
 
 
+def maintain_catalog(lines: DataFrame, job_dir: str) -> DataFrame:
+    """Consumes the available ``lines (line_no, year, line)`` stream into the catalog kept
+    in ``job_dir``; returns the compacted catalog table ``code, libelle, year``."""
+    start_catalog(lines, job_dir).awaitTermination()
+    return catalog_table(lines.sparkSession, job_dir)
+
+
 def code_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
     """The code catalog maintained from the release lines read as a stream."""
     job_dir = run_dir(spark, "code_catalog_stream")
     return maintain_catalog(stream_table(spark, root, "code_release_lines"), job_dir).select("code", "libelle")
 
 
-def enrich_deletions(addenda: DataFrame, catalog: DataFrame, job_dir: str) -> DataFrame:
-    """Appends every deletion entry of the available ``addenda (line_no, year, raw)`` stream,
+def start_deletions(addenda: DataFrame, catalog: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+    """Starts appending every deletion entry of the ``addenda (line_no, year, raw)`` stream,
     with its code's label from the stored ``catalog``, to the table in ``job_dir``."""
-    spark = addenda.sparkSession
     decoded = decode_lines(addenda.filter(F.col("year").between(FIRST_YEAR, LAST_YEAR)))
     entries = extract_delete_records(decoded).join(catalog, "code", "left")
     out = entries.select("code", "libelle", "annee_suppression", "line_no")
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", f"{job_dir}/deletions"),
-                  f"{job_dir}/checkpoint")
-    return spark.read.parquet(f"{job_dir}/deletions")
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{job_dir}/deletions")
+    return start(writer, f"{job_dir}/checkpoint", every)
+
+
+def enrich_deletions(addenda: DataFrame, catalog: DataFrame, job_dir: str) -> DataFrame:
+    """Consumes the available addenda stream; returns every deletion entry appended so far."""
+    start_deletions(addenda, catalog, job_dir).awaitTermination()
+    return addenda.sparkSession.read.parquet(f"{job_dir}/deletions")
 
 
 def deleted_codes_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Tables read as streams, and the run loop of a stream that consumes what is available."""
+"""Tables read as streams, and starting a stream continuously or over what is available."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curata.session import prepare, table_path
 
@@ -34,9 +34,9 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Runs the stream over everything available now, in as many micro-batches as the
-    source makes, and returns when it is done. A rerun with the same checkpoint resumes
-    after the last committed micro-batch."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Starts the stream with its checkpoint: a micro-batch every ``every`` (such as
+    ``"1 minute"``) until stopped, or, without ``every``, over what is available now."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    trigger = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return trigger.start()

@@ -103,3 +103,21 @@ def test_catalog_upsert_resumes_and_is_idempotent(spark, data_dir, tmp_path):
     twice = releases.merge_release_year(spark, lines, folder, 2026)
     assert multiset(twice.collect()) == multiset(final.collect())
     assert multiset(releases.upsert_catalog(spark, lines, folder).collect()) == multiset(final.collect())
+
+
+def test_continuous_catalog_picks_up_new_files(spark, release_tables, tmp_path):
+    from curata.streaming.releases import catalog_table, start_catalog
+
+    src, root, lines, _, _ = release_tables
+    job = str(tmp_path / "continuous")
+    restore = hide(lines[2:])
+    query = start_catalog(stream_table(spark, str(root), "code_release_lines", files_per_batch=2), job, every="1 second")
+    try:
+        query.processAllAvailable()
+        restore()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = catalog_table(spark, job)
+    batch = releases.build_code_catalog(releases.release_lines(spark, src))
+    assert multiset(final.select("code", "libelle").collect()) == multiset(batch.collect())
