@@ -29,7 +29,7 @@ from curata.operators.tables import (
     successful,
 )
 from curata.operators.versioned import commit, committed_step, last_commit, new_data_path
-from curata.session import cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread
+from curata.session import code_fingerprint, cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread
 from curata.sources.files import write_csv_bom
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
@@ -421,11 +421,12 @@ def register_linkage(spark: SparkSession, root: str, job_dir: str, cutoff: float
 def register_linkage_restart(spark: SparkSession, root: str) -> DataFrame:
     """The register linkage as one resumable job; returns its unmatched summary.
 
-    The job folder is named after the inputs' fingerprint below the shared folder, so a
-    rerun over the same inputs resumes where a stopped run ended.
+    The job folder is named after the fingerprints of the inputs and of this package's code
+    below the shared folder, so a rerun of the same code over the same inputs resumes where
+    a stopped run ended.
     """
     inputs = [f"{root.rstrip('/')}/register_responses.parquet", f"{root.rstrip('/')}/substance_components.parquet"]
-    job_dir = f"{shared_root(spark)}/curata/register_linkage/{input_fingerprint(spark, inputs)}"
+    job_dir = f"{shared_root(spark)}/curata/register_linkage/{input_fingerprint(spark, inputs)}-{code_fingerprint()}"
     return register_linkage(spark, root, job_dir)["unmatched_summary"]
 
 

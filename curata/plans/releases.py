@@ -23,7 +23,7 @@ from curata.operators.records import (
     rejected_code_lines,
 )
 from curata.operators.versioned import last_commit, merge_version
-from curata.session import input_fingerprint, read_table, run_dir, shared_root
+from curata.session import code_fingerprint, input_fingerprint, read_table, run_dir, shared_root
 from curata.sources.files import read_csv, write_csv
 
 FIRST_YEAR, LAST_YEAR = 2014, 2026
@@ -399,10 +399,11 @@ def code_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The code catalog kept as a stored table and merged one release year at a time.
 
     The table lives below the shared folder under a name derived from the input's size and
-    modification time, so a rerun over the same input resumes instead of starting over.
+    modification time and from this package's code, so a rerun of the same code over the
+    same input resumes instead of starting over.
     """
     table = f"{root.rstrip('/')}/code_release_lines.parquet"
-    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{input_fingerprint(spark, [table])}"
+    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{input_fingerprint(spark, [table])}-{code_fingerprint()}"
     return upsert_catalog(spark, read_table(spark, root, "code_release_lines"), folder)
 
 CODE_CATALOG_UPSERT_SQL = LATEST_PER_KEY_SQL.replace("max(year_order) as year_order", "max(year_order) as year")

@@ -122,3 +122,20 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         status = fs.getFileStatus(path)
         h.update(f"{p}|{summary.getLength()}|{status.getModificationTime()}".encode())
     return h.hexdigest()[:16]
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source files, so that stored results of resumable jobs are
+    only resumed by the same code that wrote them."""
+    import os
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(pkg)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                full = os.path.join(folder, f)
+                h.update(os.path.relpath(full, pkg).encode())
+                with open(full, "rb") as src:
+                    h.update(src.read())
+    return h.hexdigest()[:12]
