@@ -1,5 +1,7 @@
 """Gapless numbering and ordered assembly must not depend on how rows are partitioned."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curata.operators.documents import assemble, number_pages
@@ -50,3 +52,28 @@ def test_html_document(spark):
     assert "<h2 style='color: #2c3e50;'>Page 1</h2><p></p>" in html
     assert "Page 2</h2><p>a \"q\" &lt;b&gt;</p></div>" in html
     assert html.index("Page 1") < html.index("Page 2") and html.endswith("</body></html>")
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.dictionaries(
+        st.tuples(st.integers(1, 4), st.integers(1, 60)),
+        st.one_of(st.none(), st.text(alphabet="ab \n<&", max_size=5)),
+        min_size=1, max_size=40,
+    ),
+    st.integers(1, 9),
+    st.integers(1, 6),
+)
+def test_numbering_and_assembly_equal_python(spark, pages, bucket_size, parts):
+    rows = [(d, p, t) for (d, p), t in pages.items()]
+    df = spark.createDataFrame(rows, "doc_id long, page_no int, text string").repartition(parts)
+    want_seq, want_body = {}, {}
+    for d in {d for d, _, _ in rows}:
+        mine = sorted((p, t) for dd, p, t in rows if dd == d)
+        for i, (p, _) in enumerate(mine):
+            want_seq[(d, p)] = i + 1
+        want_body[d] = (len(mine), "\n".join("" if t is None else t for _, t in mine))
+    got_seq = {(r["doc_id"], r["page_no"]): r["seq"] for r in number_pages(df.select("doc_id", "page_no"), bucket_size=bucket_size).collect()}
+    got_body = {r["doc_id"]: (r["n_pages"], r["body"]) for r in assemble(df, text="text", bucket_size=bucket_size).collect()}
+    assert got_seq == want_seq
+    assert got_body == want_body
