@@ -3,6 +3,9 @@ yearly text scans, CSV and document round trips."""
 
 import glob
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 
 from curata.sources.files import (
     COMPOSITION_SCHEMA,
@@ -144,3 +147,69 @@ def test_command_line_writes_the_job_result(spark, data_dir, tmp_path):
     main(["code_catalog", f"{data_dir}/sf0.001", out])
     written = spark.read.parquet(out).collect()
     assert sorted(map(tuple, written)) == sorted(map(tuple, releases.code_catalog(spark, f"{data_dir}/sf0.001").collect()))
+
+
+_CELL = st.text(alphabet="ab é&<>\"';/\n\t", min_size=0, max_size=8)
+
+
+def _collapse(v):
+    text = " ".join(v.split())
+    return text or None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="ABC dci", min_size=1, max_size=6), min_size=1, max_size=4), st.data())
+def test_html_table_round_trip(header, data):
+    import html as htmllib
+
+    width = len(header)
+    rows = data.draw(st.lists(st.lists(_CELL, min_size=width, max_size=width), max_size=5))
+    head = "".join(f"<th>{htmllib.escape(h)}</th>" for h in header)
+    body = "".join("<tr>" + "".join(f"<td>{htmllib.escape(c)}</td>" for c in r) + "</tr>" for r in rows)
+    page = f"<html><body><p>x</p><table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table></body></html>"
+    (idx, got_header, got_rows), = tables(page)
+    assert idx == 0
+    assert got_header == [_collapse(h) or str(i) for i, h in enumerate(header)]
+    assert got_rows == [[_collapse(c) for c in r] for r in rows]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="ABC123", min_size=1, max_size=7), st.text(alphabet="ab é&<:-", max_size=10)), max_size=6))
+def test_list_items_round_trip(items):
+    import html as htmllib
+
+    lis = "".join(f'<li><span class="identifier">{htmllib.escape(c)}</span> - {htmllib.escape(t)}</li>' for c, t in items)
+    page = f'<div class="nav"><span class="identifier">NAV</span></div><div class="body-content"><ul>{lis}</ul></div>'
+    got = list_items(page)
+    want = []
+    for i, (c, t) in enumerate(items):
+        pieces = [p.strip() for p in (c, " - " + t)]
+        want.append((i, c, " ".join(p for p in pieces if p)))
+    assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(_CELL, min_size=3, max_size=3), min_size=1, max_size=6))
+def test_delimited_round_trip(rows):
+    import csv
+    import io
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, delimiter=";", lineterminator="\r\n")
+    writer.writerow(["h1", "h2", "h3"])
+    writer.writerows(rows)
+    header, got = delimited_records(buf.getvalue())
+    assert header == ["h1", "h2", "h3"]
+    # a record of empty fields is written as ";;", a non-empty record of nulls
+    want = [[v if v != "" else None for v in r] for r in rows]
+    assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(-5, 5), st.one_of(st.none(), _CELL), st.one_of(st.none(), _CELL)), min_size=1, max_size=8))
+def test_csv_round_trip_property(spark, tmp_path_factory, rows):
+    df = spark.createDataFrame(rows, "id long, x string, y string")
+    out = str(tmp_path_factory.mktemp("csv") / "out")
+    write_csv(df.repartition(2), out)
+    back = read_csv(spark, out, df.schema).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
