@@ -22,6 +22,7 @@ from curata.operators.tables import (
     drop_empty_cell_columns,
     long_cells,
     register_fields,
+    require_resolved,
     resolve_columns,
     response_status,
     route,
@@ -176,10 +177,13 @@ def select_table_by_header(spark: SparkSession, root: str) -> DataFrame:
     return chosen_table_headers(register_pages(spark, root).filter(F.col("route") == "html"))
 
 
-def resolve_column(spark: SparkSession, root: str) -> DataFrame:
-    """Per chosen register table, the positions and names of its name and DCI columns."""
-    headers = select_table_by_header(spark, root)
-    return resolve_columns(headers).select("url", "name_pos", "name_col", "dci_pos", "dci_col")
+def resolve_column(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Per chosen register table, the positions and names of its name and DCI columns; in
+    strict mode a table without either column fails the job."""
+    resolved = resolve_columns(select_table_by_header(spark, root))
+    if strict:
+        resolved = require_resolved(resolved)
+    return resolved.select("url", "name_pos", "name_col", "dci_pos", "dci_col")
 
 
 def surrogate_codes_job(spark: SparkSession, root: str) -> DataFrame:

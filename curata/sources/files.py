@@ -56,18 +56,26 @@ def scan_yearly_text(
 
 
 def present_years(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Years that have a release file, empty files included (a listing, not a scan)."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"{prefix}_*.txt")
-            .load(folder)
-            .select("path")
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], "year int")
-    y = F.regexp_extract(F.col("path"), rf"/{re.escape(prefix)}_(\d+)\.txt$", 1)
-    return files.select(y.cast("int").alias("year")).filter(F.col("year").isNotNull()).distinct()
+    """Years that have a release file, empty files included.
+
+    A file listing, not a scan: Spark's file sources skip zero-length files, so the folder
+    is globbed through the Hadoop file system. There is one file per year, so the listing
+    is small.
+    """
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{prefix}_*.txt")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    name = re.compile(rf"^{re.escape(prefix)}_(\d+)\.txt$")
+    years = sorted({int(m.group(1)) for st in statuses if (m := name.match(st.getPath().getName()))})
+    return spark.createDataFrame([(y,) for y in years], "year int")
+
+
+def missing_release_files(spark: SparkSession, folder: str, prefix: str, first: int, last: int) -> DataFrame:
+    """Years of the inclusive range without a ``<prefix>_<year>.txt`` file in ``folder``; an
+    empty file counts as present, as the listing does not read the files."""
+    years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+    return years.join(present_years(spark, folder, prefix), "year", "left_anti")
 
 
 def scan_delimited(

@@ -213,3 +213,59 @@ def test_csv_round_trip_property(spark, tmp_path_factory, rows):
     write_csv(df.repartition(2), out)
     back = read_csv(spark, out, df.schema).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+def test_missing_release_files(spark, tmp_path):
+    from curata.sources.files import missing_release_files
+
+    folder = tmp_path / "rel"
+    folder.mkdir()
+    (folder / "order_2014.txt").write_bytes(b"x\n")
+    (folder / "order_2015.txt").write_bytes(b"")
+    got = sorted(r["year"] for r in missing_release_files(spark, str(folder), "order", 2014, 2017).collect())
+    assert got == [2016, 2017]
+
+
+def test_fetch_with_cache_and_transport(spark):
+    import datetime
+
+    from curata.sources.web import RESPONSE_SCHEMA, fetch_with_cache, year_urls
+
+    urls = year_urls(spark, "https://lists.example.test/deleted?year=%d", 2016, 2019)
+    assert sorted(r["url"] for r in urls.collect())[0] == "https://lists.example.test/deleted?year=2016"
+    # made-up earlier responses: 2016 cached successfully, 2017 cached as a failure
+    t = datetime.datetime(2026, 1, 1)
+    cache = spark.createDataFrame(
+        [("https://lists.example.test/deleted?year=2016", 2016, 200, "text/html", "<p>old</p>", None, t),
+         ("https://lists.example.test/deleted?year=2017", 2017, 503, "text/html", "", None, t)],
+        RESPONSE_SCHEMA,
+    )
+
+    def transport():
+        # made-up network for the test: 2019 times out, other years answer
+        def get(url):
+            if url.endswith("2019"):
+                return None, None, None, "timeout"
+            return 200, "text/html", f"<p>{url[-4:]}</p>", None
+        return get
+
+    got = {r["year"]: (r["status"], r["body"], r["error"], r["origin"]) for r in fetch_with_cache(urls, cache, transport).collect()}
+    assert got == {
+        2016: (200, "<p>old</p>", None, "cache"),
+        2017: (200, "<p>2017</p>", None, "network"),
+        2018: (200, "<p>2018</p>", None, "network"),
+        2019: (None, None, "timeout", "network"),
+    }
+
+
+def test_strict_column_resolution(spark):
+    import pytest
+
+    from curata.operators.tables import require_resolved, resolve_columns
+
+    # made-up headers: the second table has no ingredient column
+    df = spark.createDataFrame([("u1", ["Nom", "DCI"]), ("u2", ["Nom", "Prix"])], "url string, header array<string>")
+    resolved = resolve_columns(df)
+    assert {r["url"]: (r["name_pos"], r["dci_pos"]) for r in resolved.collect()} == {"u1": (0, 1), "u2": (0, None)}
+    with pytest.raises(Exception, match="no name or DCI column in u2"):
+        require_resolved(resolved).collect()
