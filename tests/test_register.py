@@ -151,3 +151,17 @@ def test_approximate_reports(spark, data_dir):
             assert v in top
     for v, n in top.items():
         assert occ[v] <= n <= occ[v] + 0.001 * total
+
+
+def test_cascade_does_not_depend_on_partitioning(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    results = []
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(multiset(register.match_cascade(spark, folder).collect()))
+            results.append(multiset(register.product_codes(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[2] and results[1] == results[3]
