@@ -72,11 +72,15 @@ def strip_code_prefix_job(spark: SparkSession, root: str) -> DataFrame:
     return items.select("url", "span_idx", "code", strip_code_prefix(F.col("item"), F.col("code")).alias("libelle"))
 
 
-def filter_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every response of both response tables, with the reason of failures."""
-    return response_status(read_table(spark, root, "list_responses"), "list_responses").unionByName(
-        response_status(read_table(spark, root, "register_responses"), "register_responses")
-    )
+def filter_responses(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Status of every response of both response tables, with the reason of failures. In
+    strict mode any 4xx or 5xx response fails the job instead."""
+    tables = {name: read_table(spark, root, name) for name in ("list_responses", "register_responses")}
+    if strict:
+        for responses in tables.values():
+            successful(responses, strict=True)
+    list_status, register_status = (response_status(df, name) for name, df in tables.items())
+    return list_status.unionByName(register_status)
 
 
 def union_releases(spark: SparkSession, root: str) -> DataFrame:

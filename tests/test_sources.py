@@ -269,3 +269,14 @@ def test_strict_column_resolution(spark):
     assert {r["url"]: (r["name_pos"], r["dci_pos"]) for r in resolved.collect()} == {"u1": (0, 1), "u2": (0, None)}
     with pytest.raises(Exception, match="no name or DCI column in u2"):
         require_resolved(resolved).collect()
+
+
+def test_filter_responses_strict_fails_on_http_errors(spark, data_dir):
+    import pytest
+
+    from curata.plans.pages import filter_responses
+
+    folder = f"{data_dir}/sf0.01"
+    assert filter_responses(spark, folder).filter("not ok").count() > 0
+    with pytest.raises(Exception, match="HTTP error"):
+        filter_responses(spark, folder, strict=True)
