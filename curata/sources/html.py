@@ -284,10 +284,12 @@ def html_tables(pages: DataFrame, first_only: bool = False) -> DataFrame:
 def delimited_records(text: str, sep: str = ";"):
     """``(header, rows)`` of a delimited payload with double-quote quoting.
 
-    Quoted fields may hold separators and line breaks; records end at CRLF or LF. Empty
-    records are skipped, empty fields are null and short rows are padded to the header.
+    Quoted fields may hold separators and line breaks; records end at CRLF or LF. A leading
+    byte-order mark is dropped. Empty records are skipped, empty fields are null and short
+    rows are padded to the header.
     """
-    reader = csv.reader(io.StringIO(text or "", newline=""), delimiter=sep, quotechar='"', doublequote=True)
+    text = (text or "").removeprefix("\ufeff")  # a byte-order mark is not part of the header
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
     header = None
     rows = []
     for rec in reader:

@@ -66,6 +66,7 @@ def test_delimited_records():
     header, rows = delimited_records(text)
     assert header == ["Nom", "DCI", "Obs"]
     assert rows == [["A;B", 'x "y"\nz', None], ["C", None, None]]
+    assert delimited_records("\ufeff" + text) == (header, rows)
 
 
 def test_scan_yearly_text(spark, tmp_path):
