@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions.text import WS, drop_trailing_cr, is_blank, prefer_label, strip_text
+from curata.functions.text import WS, WS_CLASS, drop_trailing_cr, is_blank, prefer_label, strip_text
 
 # A code-order record: optional whitespace, sequence digits, whitespace, the 7-character
-# code, whitespace, one level digit, whitespace, the label part, optional trailing whitespace.
-# The label part splits at its first run of two or more whitespace characters.
+# code, whitespace, one level digit, whitespace, the label part (starting with a character
+# that is not whitespace), optional trailing whitespace. The label part splits at its first
+# run of two or more whitespace characters.
 CODE_RECORD = (
-    rf"(?Us)^{WS}*\d+{WS}+([A-Z0-9]{{7}}){WS}+\d{WS}+(.+?)(?:{WS}{{2,}}(.+))?{WS}*$"
+    rf"(?Us)^{WS}*\d+{WS}+([A-Z0-9]{{7}}){WS}+\d{WS}+([^{WS_CLASS}].*?)(?:{WS}{{2,}}(.+))?{WS}*$"
 )
 
 # A heading line of a code-order release: a 3- to 6-character code at level 0.

@@ -224,7 +224,8 @@ def missing_periods(spark: SparkSession, root: str) -> DataFrame:
 # compare each job with its statement. Patterns are RE2; whitespace is Python's str.isspace.
 
 _WS_RE2 = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_CODE_RECORD_RE2 = rf"(?s)^{_WS_RE2}*\d+{_WS_RE2}+([A-Z0-9]{{7}}){_WS_RE2}+\d{_WS_RE2}+(.+?)(?:{_WS_RE2}{{2,}}(.+))?{_WS_RE2}*$"
+_NOT_WS_RE2 = "[^" + _WS_RE2[1:]
+_CODE_RECORD_RE2 = rf"(?s)^{_WS_RE2}*\d+{_WS_RE2}+([A-Z0-9]{{7}}){_WS_RE2}+\d{_WS_RE2}+({_NOT_WS_RE2}.*?)(?:{_WS_RE2}{{2,}}(.+))?{_WS_RE2}*$"
 _DELETE_RECORD_RE2 = rf"(?s)\bDelete\b(.*?)([A-Z0-9]{{7}}){_WS_RE2}*$"
 # Hex pairs of one complete UTF-8 sequence (RFC 3629), else any single byte.
 _UTF8_SEQ_HEX = (

@@ -109,3 +109,42 @@ def test_lenient_utf8_sequences(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i long, raw binary")
     got = [r[0] for r in df.orderBy("i").select(lenient_utf8("raw")).collect()]
     assert got == [b.decode("utf-8", errors="ignore") for b in blobs]
+
+
+def _parse_record(line):
+    """The code-record rules written procedurally with Python's re, for comparison."""
+    import re
+
+    m = re.match(r"\s*\d+\s+([A-Z0-9]{7})\s+\d\s+(.*)", line, re.S)
+    if not m:
+        return None
+    part = m.group(2).rstrip()
+    if not part:
+        return None
+    pieces = re.split(r"\s{2,}", part, maxsplit=1)
+    short, long_ = pieces[0].strip(), (pieces[1].strip() if len(pieces) > 1 else "")
+    return m.group(1), (long_ or short), short, long_
+
+
+_WS = st.sampled_from([" ", "  ", "\t", " \t ", "   "])
+_WORD = st.text(alphabet="Abcé-,/()", min_size=1, max_size=6)
+
+
+@st.composite
+def release_lines(draw):
+    code = draw(st.sampled_from(["0016070", "0DB12ZZ", "ABC123", "0db12zz", "XYZ9876"]))
+    label = draw(st.lists(st.tuples(_WORD, _WS), min_size=0, max_size=4))
+    text = "".join(w + s for w, s in label).rstrip(" \t") if label else ""
+    tail = draw(st.sampled_from(["", " ", "\r", "  \r", "\t"]))
+    lead = draw(st.sampled_from(["", " ", "  "]))
+    level = draw(st.sampled_from(["0", "1", "7"]))
+    return f"{lead}{draw(st.integers(0, 99999)):05d} {code}{draw(_WS)}{level}{draw(_WS)}{text}{tail}"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(release_lines(), min_size=1, max_size=25))
+def test_code_records_equal_procedural_parse(spark, lines):
+    df = spark.createDataFrame([(i, 2020, l) for i, l in enumerate(lines)], "line_no long, year int, line string")
+    got = {r["line_no"]: (r["code"], r["libelle"], r["libelle_court"], r["libelle_long"]) for r in extract_code_records(df).collect()}
+    want = {i: p for i, l in enumerate(lines) if (p := _parse_record(l)) is not None}
+    assert got == want
