@@ -148,3 +148,36 @@ def test_code_records_equal_procedural_parse(spark, lines):
     got = {r["line_no"]: (r["code"], r["libelle"], r["libelle_court"], r["libelle_long"]) for r in extract_code_records(df).collect()}
     want = {i: p for i, l in enumerate(lines) if (p := _parse_record(l)) is not None}
     assert got == want
+
+
+def _parse_delete(line):
+    """The deletion rules written procedurally with Python's re, for comparison."""
+    import re
+
+    body = line.rstrip()
+    if len(body) < 7 or not re.fullmatch(r"[A-Z0-9]{7}", body[-7:]):
+        return None
+    start = len(body) - 7
+    for m in re.finditer(r"\bDelete\b", line):
+        if m.end() <= start:
+            return body[-7:], line[m.end():start].strip()
+    return None
+
+
+@st.composite
+def addenda_lines(draw):
+    head = draw(st.sampled_from(["", "Main ", "Lttr ", "    "]))
+    action = draw(st.sampled_from(["Delete", "Deleted", "Add", "Revise to", "xDelete", "Delete:"]))
+    words = draw(st.lists(st.text(alphabet="Excisonf é<i>", min_size=1, max_size=6), max_size=3))
+    code = draw(st.sampled_from(["0DB12ZZ", "0AB1", "X0DB12ZZ", "", "0db12zz", "DELETE1"]))
+    tail = draw(st.sampled_from(["", "  ", "\t", "\r"]))
+    return f"{head}{action}{draw(st.sampled_from([' ', '      ']))}{' '.join(words)} {code}{tail}"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(addenda_lines(), min_size=1, max_size=25))
+def test_delete_records_equal_procedural_parse(spark, lines):
+    df = spark.createDataFrame([(i, 2015, l) for i, l in enumerate(lines)], "line_no long, year int, line string")
+    got = {r["line_no"]: (r["code"], r["desc_addenda"]) for r in extract_delete_records(df).collect()}
+    want = {i: p for i, l in enumerate(lines) if (p := _parse_delete(l)) is not None}
+    assert got == want
