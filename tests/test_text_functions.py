@@ -181,3 +181,27 @@ def test_delete_records_equal_procedural_parse(spark, lines):
     got = {r["line_no"]: (r["code"], r["desc_addenda"]) for r in extract_delete_records(df).collect()}
     want = {i: p for i, l in enumerate(lines) if (p := _parse_delete(l)) is not None}
     assert got == want
+
+
+_SPACES = "".join(chr(c) for c in range(0x3001) if chr(c).isspace()) + "\u180e\u200b\ufeff"  # near-spaces that are not whitespace
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(_SPACES) + list("aé/ ")), max_size=8)), min_size=1, max_size=30))
+def test_strip_text_equals_python_strip(spark, values):
+    got = one(spark, strip_text("s"), "s string", *[(v,) for v in values])
+    assert got == [None if v is None else v.strip() for v in values]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="ab /\t ", max_size=10)), min_size=1, max_size=20))
+def test_split_pieces_equal_python_split(spark, cells):
+    from curata.operators.tables import split_pieces
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "row long, dci string")
+    got = sorted((r["row"], r["pos"], r["Substance_texte"]) for r in split_pieces(df, "dci").collect())
+    want = sorted(
+        (i, p, piece.strip()) for i, c in enumerate(cells) if c is not None
+        for p, piece in enumerate(c.split("/")) if piece.strip()
+    )
+    assert got == want
