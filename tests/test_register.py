@@ -165,3 +165,22 @@ def test_cascade_does_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_web_table_export_equals_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = register.register_rows(spark, folder, choose="first").collect()
+    filled = set()
+    for r in rows:
+        for i, v in enumerate(r["cells"]):
+            if v is not None:
+                filled.add((r["url"], i))
+    want = [
+        (r["url"], r["row_idx"], h, r["cells"][i] if i < len(r["cells"]) else None)
+        for r in rows for i, h in enumerate(r["header"]) if (r["url"], i) in filled
+    ]
+    got = register.web_table_export(spark, folder).collect()
+    assert multiset(got) == multiset(want)
+    # the always-empty observation column is gone, the name column stays
+    names = {row["column_name"] for row in got}
+    assert "Observations" not in names and any("nom" in n.lower() for n in names)
