@@ -281,3 +281,31 @@ def test_filter_responses_strict_fails_on_http_errors(spark, data_dir):
     assert filter_responses(spark, folder).filter("not ok").count() > 0
     with pytest.raises(Exception, match="HTTP error"):
         filter_responses(spark, folder, strict=True)
+
+
+def test_page_deletion_reports_equal_python(spark, data_dir):
+    from collections import Counter
+
+    from curata.plans import pages, releases
+    from curata.sources.html import list_items
+
+    folder = f"{data_dir}/sf0.01"
+    responses = spark.read.parquet(f"{folder}/list_responses.parquet").collect()
+    want = []
+    for r in responses:
+        if r["status"] != 200 or not (2016 <= r["year"] <= 2026):
+            continue
+        for _, code, item in list_items(r["body"]):
+            libelle = item[len(code):].strip(" -:\xa0") if item.startswith(code) else item
+            want.append((code, libelle, r["year"]))
+    got = pages.deleted_codes_from_pages(spark, folder).collect()
+    assert Counter(map(tuple, got)) == Counter(want)
+
+    addenda = [tuple(r) for r in releases.deleted_codes_with_labels(spark, folder).collect()]
+    union = Counter(map(tuple, pages.union_releases(spark, folder).collect()))
+    assert union == Counter([("addenda", *a) for a in addenda] + [("pages", *p) for p in want])
+
+    left = {(c, y) for c, _, y in addenda}
+    right = {(c, y) for c, _, y in want}
+    diff = {(r["code"], r["annee_suppression"]): (r["in_addenda"], r["in_pages"]) for r in pages.deletion_sources_diff(spark, folder).collect()}
+    assert diff == {k: (k in left, k in right) for k in left | right}
