@@ -22,7 +22,7 @@ from curata.operators.records import (
     latest_per_key,
     rejected_code_lines,
 )
-from curata.operators.versioned import last_commit, merge_version
+from curata.operators.versioned import commit, last_commit, merge_version
 from curata.session import code_fingerprint, input_fingerprint, read_table, run_dir, shared_root
 from curata.sources.files import read_csv, write_csv
 
@@ -370,6 +370,11 @@ def merge_release_year(spark: SparkSession, lines: DataFrame, folder: str, year:
     """Merges one release year into the stored catalog ``(code, libelle, year)``: every code
     of that year's records takes its record of greatest ``line_no``; other codes stay."""
     recs = extract_code_records(lines.filter(F.col("year") == year))
+    previous = last_commit(spark, folder)
+    if previous is not None and recs.isEmpty():
+        # A year without records changes nothing: record it as merged, keep the data.
+        commit(spark, folder, str(year), previous[2])
+        return spark.read.parquet(previous[2])
     changes = latest_per_key(recs, "code", "libelle", "year_order", "line_no", keep_version=True).select(
         "code", "libelle", F.col("year_order").alias("year")
     )
