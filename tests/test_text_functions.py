@@ -205,3 +205,24 @@ def test_split_pieces_equal_python_split(spark, cells):
         for p, piece in enumerate(c.split("/")) if piece.strip()
     )
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 10_000_000), st.one_of(st.none(), st.text(alphabet="a<>&\n'\"é", max_size=8))), min_size=1, max_size=20)
+)
+def test_escape_render_and_format_equal_python(spark, rows):
+    from curata.functions.text import render_page
+
+    df = spark.createDataFrame(rows, "n long, t string")
+    got = df.select(
+        escape_html("t").alias("e"), render_page(F.col("n"), escape_html("t")).alias("r"), format_code("n").alias("c")
+    ).collect()
+    for (n, t), row in zip(rows, got):
+        e = (t or "").replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("\n", "<br>")
+        assert row["e"] == e
+        assert row["r"] == (
+            "<div style='margin-bottom: 40px; border-bottom: 1px solid #ccc;'>"
+            f"<h2 style='color: #2c3e50;'>Page {n}</h2><p>{e}</p></div>"
+        )
+        assert row["c"] == f"ARP{n:06d}"
