@@ -53,3 +53,18 @@ def test_distinct_count_spreads_hot_groups(spark, data_dir):
     plan = plan_of(composition.count_distinct_by_group(spark, f"{data_dir}/sf0.001"))
     # the first shuffle is on (group, value), the second on the group only
     assert "hashpartitioning(code_substance#" in plan and "code_cis#" in plan.split("hashpartitioning(")[2]
+
+
+def test_no_single_partition_over_data_rows(spark, data_dir):
+    from curata.operators.documents import assemble, number_pages
+    from curata.operators.keys import dense_numbers
+
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/page_texts.parquet").dropDuplicates(["doc_id", "page_no"])
+    for df in (assemble(pages, text="text"), number_pages(pages.select("doc_id", "page_no"))):
+        assert "SinglePartition" not in plan_of(df)
+    names = spark.read.parquet(f"{data_dir}/sf0.001/substance_components.parquet").select("libelle_substance")
+    plan = plan_of(dense_numbers(names, "libelle_substance"))
+    # only the per-partition sizes (one row per partition) meet in one partition, for the offsets
+    assert plan.count("SinglePartition") == 1
+    single = plan.split("SinglePartition")[1]
+    assert "_part" in single.split("Exchange")[0] or "_part" in single[:400]
