@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curata.session import run_dir
 
@@ -24,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def extended(schema: StructType, fields: str) -> StructType:
+    """``schema`` with the further ``fields``, written as in DDL."""
+    return StructType([*schema.fields, *StructType.fromDDL(fields).fields])
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is; null as empty."""
     text = F.coalesce(text, F.lit(""))
