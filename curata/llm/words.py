@@ -55,14 +55,18 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word of one text given as UTF-8 bytes, in text order."""
-    if not len(data):
-        return np.zeros(0, np.uint64)
-    space = _IS_SPACE[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    bounds = np.concatenate([[0] if not space[0] else [], edges, [len(data)] if not space[-1] else []]).astype(np.int64)
-    starts, ends = bounds[::2], bounds[1::2]
+def runs(separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs without a separator, given a flag per byte."""
+    if not len(separator):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    edges = np.flatnonzero(separator[1:] != separator[:-1]) + 1
+    first, last = ([] if separator[0] else [0]), ([] if separator[-1] else [len(separator)])
+    bounds = np.concatenate([first, edges, last]).astype(np.int64)
+    return bounds[::2], bounds[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     up, down = _Powers.upto(len(data))
@@ -71,6 +75,21 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of one text given as UTF-8 bytes, in text order."""
+    return span_hashes(data, *runs(_IS_SPACE[data]))
+
+
+def line_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line that has a word: its number from 0, its hash, and its number of words."""
+    words, _ = runs(_IS_SPACE[data])
+    feeds = np.flatnonzero(data == 10)
+    starts, ends = np.r_[0, feeds + 1], np.r_[feeds, len(data)]
+    counts = np.searchsorted(words, ends) - np.searchsorted(words, starts)
+    full = np.flatnonzero(counts)
+    return full, span_hashes(data, starts[full], ends[full]), counts[full]
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; a shorter text is one run."""
     if not len(words):
