@@ -200,10 +200,13 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words:
     single = single.groupBy("node").agg(F.count("*").alias("own"))
     able = sets.select("node", "n").join(left, "node", "left_semi").join(single, "node", "left")
     able = able.select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("c")).filter(f"100 * c >= {percent} * n")
-    open_bands = stored(open_bands.join(able, "node"), "open_bands")
-    a, b = (open_bands.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "c"))) for x in "ab")
-    rest = a.join(b, "band").filter(f"node_a > node_b and component_a <> component_b and {_possible(percent)}")
-    rest = stored(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "other_pairs")
+    # each band of a node comes with the smaller ones, so that a pair is made in its first common band only
+    ordered = open_bands.join(able, "node").groupBy("node", "component", "n", "c").agg(F.array_sort(F.collect_list("band")).alias("all"))
+    ordered = ordered.select("node", "component", "n", "c", "all", F.posexplode("all").alias("at", "band"))
+    ordered = stored(ordered.select("node", "component", "n", "c", "band", F.slice("all", 1, F.col("at")).alias("before")), "ordered_bands")
+    a, b = (ordered.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "c", "before"))) for x in "ab")
+    rest = a.join(b, "band").filter(f"node_a > node_b and component_a <> component_b and {_possible(percent)} and not arrays_overlap(before_a, before_b)")
+    rest = stored(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "other_pairs")
     more = confirmed(stored(likely(rest, sets, percent), "likely_pairs"), full, percent)
     return links.union(stored(more, "links"))
 
