@@ -26,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curata.llm.common import extended
 from curata.session import read_table
@@ -34,7 +33,9 @@ from curata.session import read_table
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words whose pieces a worker remembers from batch to batch.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: Texts whose tokens are put together at a time.
+ROWS = 200
 
 
 class PieceModel:
@@ -56,7 +57,7 @@ class PieceModel:
         # in a BPE model every longer piece is a merge of two others and scores are ranks
         self.merges = bool(self.pieces) and all(s == int(s) for _, s in self.pieces.values())
         self.lowest = min((s for _, s in self.pieces.values()), default=0.0) - 10
-        self.apart = lru_cache(1 << 20)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
         if self.merges:  # pieces that no merging leads to
             self.pieces = {p: v for p, v in self.pieces.items() if self.merged(p) == [p]}
         self.sizes = PieceSizes(self.pieces)
@@ -171,25 +172,23 @@ class WordMemory(dict):
         self.new.append(word)
         return number
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: list[str | None], rows: int) -> Iterator[pa.ListArray]:
+        """The ids of the texts, ``rows`` texts at a time."""
         if len(self) > REMEMBERED:
             self.__init__(self.model)
             self.clear()
-        numbers, ends = [], [0]
+        numbers = []
         for text in texts:
-            if text:
-                words = _WORD.findall(MARK + text.replace(" ", MARK))
-                numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-            else:
-                numbers.append(np.zeros(0, np.int64))
-            ends.append(ends[-1] + len(numbers[-1]))
+            words = _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
         self._learn()
-        numbers = np.concatenate([np.zeros(0, np.int64), *numbers])
-        counts = self.sizes[numbers]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        at = np.arange(before[-1]) + np.repeat(self.starts[numbers] - before[:-1], counts)
-        return pa.ListArray.from_arrays(pa.array(before[ends].astype(np.int32)), pa.array(self.flat[at]))
+        for k in range(0, len(texts), rows):
+            some = np.concatenate(numbers[k : k + rows])
+            counts = self.sizes[some]
+            before = np.concatenate([[0], np.cumsum(counts)])
+            at = np.arange(before[-1]) + np.repeat(self.starts[some] - before[:-1], counts)
+            ends = np.cumsum([0, *map(len, numbers[k : k + rows])])
+            yield pa.ListArray.from_arrays(pa.array(before[ends].astype(np.int32)), pa.array(self.flat[at]))
 
     def _learn(self) -> None:
         order = np.array(sorted(range(len(self.new)), key=self.new.__getitem__), np.int64)
@@ -212,22 +211,27 @@ def load(path: str) -> PieceModel:
 
 
 def encode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens`` of its whole text.
+    """``docs`` with ``token_ids`` and ``n_tokens`` of its whole text, and ``round_trip``.
 
+    ``round_trip`` tells whether decoding the ids gives the text back (a mark counts as a space).
     ``model_path`` is a SentencePiece model that normalises nothing and puts a mark before the
     text, at a path that every executor has. A null or empty text has no tokens. All columns are
     kept; columns named like the new ones are replaced.
     """
-    docs = docs.drop("token_ids", "n_tokens")
+    names = ["token_ids", "n_tokens", "round_trip"]
+    docs = docs.drop(*names)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load(model_path)
         for batch in batches:
-            tokens = load(model_path).memory.encode(batch.column(at).to_pylist())
-            columns = [*batch.columns, tokens, pc.list_value_length(tokens)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "token_ids", "n_tokens"])
+            for k, tokens in enumerate(model.memory.encode(batch.column(at).to_pylist(), ROWS)):
+                some = batch.slice(k * ROWS, ROWS)
+                text = pc.replace_substring(pc.fill_null(some.column(at), ""), MARK, " ")
+                same = pc.equal(model.decode(tokens), text)
+                yield pa.RecordBatch.from_arrays([*some.columns, tokens, pc.list_value_length(tokens), same], [*some.schema.names, *names])
 
-    return docs.mapInArrow(run, extended(docs.schema, "token_ids array<int>, n_tokens int"))
+    return docs.mapInArrow(run, extended(docs.schema, "token_ids array<int>, n_tokens int, round_trip boolean"))
 
 
 def decode(tokens: DataFrame, model_path: str, to: str = "decoded") -> DataFrame:
@@ -248,14 +252,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encoded(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``docs`` with its tokens, and whether decoding them gives the text back."""
-    path = model_path or default_model()
-    text = F.coalesce(F.translate("text", MARK, " "), F.lit(""))
-    back = decode(encode(docs, path), path)
-    return back.withColumn("round_trip", F.col("decoded") == text).drop("decoded")
-
-
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """The token ids of every document, checked by decoding them."""
-    return encoded(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    return encode(read_table(spark, root, "documents").select("doc_id", "text"), default_model()).drop("text")

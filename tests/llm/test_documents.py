@@ -108,9 +108,9 @@ def test_pieces_equal_the_library(spark, odd, none):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(odd.select("doc_id", "text"))
     path = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    for r in pieces.encoded(rows).collect():
+    for r in pieces.encode(rows, path).collect():
         assert r["token_ids"] == library.encode(r["text"] or "") and r["n_tokens"] == len(r["token_ids"]) and r["round_trip"]
-    assert pieces.encoded(none).count() == 0
+    assert pieces.encode(none, path).count() == 0
     cut = spark.createDataFrame([([library.encode("☃é漢")[1]],), (None,), ([],)], "token_ids array<int>")
     assert [r["decoded"] for r in pieces.decode(cut, path).collect()][1:] == [None, ""]
 
