@@ -38,7 +38,6 @@ log = logging.getLogger(__name__)
 
 CUTOFF = 0.8
 # Estimates below this are replaced by exact counts, which are cheap at that size.
-EXACT_BELOW = 2000
 
 
 # ---------------------------------------------------------------- inputs
@@ -293,7 +292,7 @@ def unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
         sort=[F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"],
     )
     for row in top_of(stored, 5).collect():
-        log.info("unmatched: %s (%s) in %d products", row["Substance_norm"], row["Substance_texte"], row["Nb_medicaments"])
+        log.warning("unmatched: %s (%s) in %d products", row["Substance_norm"], row["Substance_texte"], row["Nb_medicaments"])
     return stored
 
 
@@ -315,23 +314,20 @@ def web_table_export(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate reports
 
 
-def approx_distinct_ingredients(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ingredients(spark: SparkSession, root: str, log_size: int = 14) -> DataFrame:
     """Estimated numbers of distinct normalised ingredients and of unmatched ones.
 
-    HyperLogLog++ estimates both in one aggregation; when an estimate is small the exact
-    count is cheap and is used instead.
+    A theta sketch of ``2 ** log_size`` entries estimates each in one aggregation; counts below
+    that size are exact.
     """
     cascade = cut_lineage(cascade_frame(spark, root).select("Substance_norm", "Code_substance"))
     columns = {
         "distinct_norm": F.col("Substance_norm"),
         "distinct_unmatched": F.when(F.col("Code_substance").isNull(), F.col("Substance_norm")),
     }
-    first = cascade.agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in columns.items()]).first()
-    final = [
-        (F.count_distinct(c) if first[n] < EXACT_BELOW else F.approx_count_distinct(c, rsd)).cast("long").alias(n)
-        for n, c in columns.items()
-    ]
-    return cascade.agg(*final)
+    return cascade.agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(c, log_size)).cast("long").alias(n) for n, c in columns.items()
+    ])
 
 
 def frequent_values(df: DataFrame, value: str, counters: int) -> DataFrame:

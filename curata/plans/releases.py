@@ -45,7 +45,17 @@ DELETED_SCHEMA = T.StructType(
 
 def release_lines(spark: SparkSession, root: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Code-order lines of the requested years; the year filter reaches the Parquet scan."""
-    return read_table(spark, root, "code_release_lines").filter(F.col("year").between(first, last))
+    return all_release_lines(spark, root).filter(F.col("year").between(first, last))
+
+
+def all_release_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Code-order lines of every year."""
+    return read_table(spark, root, "code_release_lines")
+
+
+def all_addenda_text(spark: SparkSession, root: str) -> DataFrame:
+    """Addenda lines of every year, decoded with bad bytes dropped."""
+    return decode_lines(read_table(spark, root, "addenda_lines"))
 
 
 def addenda_text(spark: SparkSession, root: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -112,29 +122,29 @@ def deleted_codes_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_code_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Every code-order record with its short, long and chosen label."""
-    return extract_code_records(release_lines(spark, root))
+    return extract_code_records(all_release_lines(spark, root))
 
 
 def prefer_label_job(spark: SparkSession, root: str) -> DataFrame:
     """The chosen label of every code-order record."""
-    return extract_code_records(release_lines(spark, root)).select("line_no", "libelle")
+    return extract_code_records(all_release_lines(spark, root)).select("line_no", "libelle")
 
 
 def latest_per_key_job(spark: SparkSession, root: str) -> DataFrame:
     """Per code, the label and release year of its newest record."""
-    recs = extract_code_records(release_lines(spark, root))
+    recs = extract_code_records(all_release_lines(spark, root))
     return latest_per_key(recs, "code", "libelle", "year_order", "line_no", keep_version=True)
 
 
 def extract_delete_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Every deletion record of the addenda."""
-    return build_deleted_records(addenda_text(spark, root))
+    return build_deleted_records(all_addenda_text(spark, root))
 
 
 def enrich_left_job(spark: SparkSession, root: str) -> DataFrame:
     """Deletion records with the catalog label, null for unknown codes."""
     return build_enriched_deletions(
-        build_deleted_records(addenda_text(spark, root)), build_code_catalog(release_lines(spark, root))
+        build_deleted_records(all_addenda_text(spark, root)), build_code_catalog(release_lines(spark, root))
     ).select("line_no", "code", "desc_addenda", "annee_suppression", "libelle")
 
 
@@ -248,7 +258,7 @@ select line_no, year as year_order,
        {_strip_sql(f"regexp_extract(line, '{_CODE_RECORD_RE2}', 2)")} as libelle_court,
        {_strip_sql(f"regexp_extract(line, '{_CODE_RECORD_RE2}', 3)")} as libelle_long
 from code_release_lines
-where year between 2014 and 2026 and regexp_matches(line, '{_CODE_RECORD_RE2}')
+where regexp_matches(line, '{_CODE_RECORD_RE2}')
 """
 
 EXTRACT_CODE_RECORDS_SQL = f"""
@@ -276,7 +286,7 @@ select line_no, year as annee_suppression,
        regexp_extract(line, '{_DELETE_RECORD_RE2}', 2) as code,
        {_strip_sql(f"regexp_extract(line, '{_DELETE_RECORD_RE2}', 1)")} as desc_addenda
 from ({LENIENT_UTF8_SQL})
-where year between 2014 and 2026 and regexp_matches(line, '{_DELETE_RECORD_RE2}')
+where regexp_matches(line, '{_DELETE_RECORD_RE2}')
 """
 
 ENRICH_LEFT_SQL = f"""
@@ -343,7 +353,7 @@ def label_history(spark: SparkSession, root: str) -> DataFrame:
     The window runs per code over at most one row per release year, so it stays small
     however many codes there are.
     """
-    labels = yearly_labels(release_lines(spark, root))
+    labels = yearly_labels(all_release_lines(spark, root))
     w = Window.partitionBy("code").orderBy("year")
     prev = labels.select("code", "year", "libelle", F.lag("libelle").over(w).alias("previous_libelle"),
                          F.lag("year").over(w).alias("previous_year"))
@@ -353,7 +363,7 @@ def label_history(spark: SparkSession, root: str) -> DataFrame:
 def code_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Per code, its first and last release year, the number of releases holding it, and
     whether it is retired: absent from the latest release present in the table."""
-    lines = release_lines(spark, root)
+    lines = all_release_lines(spark, root)
     years = yearly_labels(lines).groupBy("code").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("n_releases")
     )
@@ -368,17 +378,22 @@ def code_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_release_year(spark: SparkSession, lines: DataFrame, folder: str, year: int) -> DataFrame:
     """Merges one release year into the stored catalog ``(code, libelle, year)``: every code
-    of that year's records takes its record of greatest ``line_no``; other codes stay."""
+    of that year's records takes its record of greatest ``line_no``, unless a later year's is
+    stored; other codes stay. So years can be merged again, in any order."""
     recs = extract_code_records(lines.filter(F.col("year") == year))
     previous = last_commit(spark, folder)
+    latest = str(max(year, int(previous[1]))) if previous else str(year)
     if previous is not None and recs.isEmpty():
         # A year without records changes nothing: record it as merged, keep the data.
-        commit(spark, folder, str(year), previous[2])
+        commit(spark, folder, latest, previous[2])
         return spark.read.parquet(previous[2])
     changes = latest_per_key(recs, "code", "libelle", "year_order", "line_no", keep_version=True).select(
         "code", "libelle", F.col("year_order").alias("year")
     )
-    return merge_version(spark, folder, str(year), changes, ["code"])
+    if previous is not None:  # a code that a later release holds keeps that release's row
+        newer = spark.read.parquet(previous[2]).filter(F.col("year") > year).select("code")
+        changes = changes.join(newer, "code", "left_anti")
+    return merge_version(spark, folder, latest, changes, ["code"])
 
 
 def upsert_catalog(
@@ -430,6 +445,6 @@ where previous_year is null or libelle <> previous_libelle
 
 CODE_LIFECYCLE_SQL = f"""
 select code, min(year) as first_year, max(year) as last_year, count(*) as n_releases,
-       max(year) < (select max(year) from code_release_lines where year between 2014 and 2026) as retired
+       max(year) < (select max(year) from code_release_lines) as retired
 from ({_YEARLY_LABELS_SQL}) group by code
 """

@@ -59,15 +59,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
+    """``df`` dealt over at least as many partitions as the cluster has cores.
 
     A table of whole pages can be a handful of small files, which a scan reads in a few
-    tasks; parsing pages is CPU work, so those rows are hashed over all cores first. A scan
-    that already yields enough partitions is left alone (no shuffle).
+    tasks; parsing pages is CPU work, so its rows are dealt out first.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
+    spark = df.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(target, *keys)
 
 
@@ -76,29 +74,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def package_files() -> dict[str, bytes]:
+    """This package's source files by path, whether it lies in a folder or in an archive."""
+    from importlib.resources import files
+
+    found, folders = {}, [("curata", files("curata"))]
+    while folders:
+        name, folder = folders.pop()
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                folders.append((f"{name}/{entry.name}", entry))
+            elif entry.name.endswith((".py", ".sql")):
+                found[f"{name}/{entry.name}"] = entry.read_bytes()
+    return dict(sorted(found.items()))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``curata`` importable on the executors' Python workers.
 
     The package is zipped once per session into the shared folder and added with
-    ``addPyFile``, so jobs work whatever directory the application starts from.
+    ``addPyFile``, so jobs work whatever directory the application starts from. A package
+    that was itself submitted as an archive (``--py-files``) is on the executors already.
     """
     import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_curata_shipped", False):
+    if getattr(sc, "_curata_shipped", False) or not os.path.isfile(os.path.abspath(__file__)):
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in sorted(os.walk(pkg)):
-            for f in sorted(files):
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        for name, content in package_files().items():
+            zf.writestr(zipfile.ZipInfo(name), content)
     data = buf.getvalue()
-    target = f"{shared_root(spark)}/curata/package/{hashlib.sha256(data).hexdigest()[:16]}/curata.zip"
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{shared_root(spark)}/curata/package/curata-{digest}.zip"
     jvm = sc._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
@@ -111,31 +122,24 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the inputs' paths, sizes and modification times, from the file system."""
+    """Hash of the path, size and modification time of every input file, from the file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256()
+    found = []
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        h.update(f"{p}|{summary.getLength()}|{status.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def code_fingerprint() -> str:
     """Hash of this package's source files, so that stored results of resumable jobs are
     only resumed by the same code that wrote them."""
-    import os
-
-    pkg = os.path.dirname(os.path.abspath(__file__))
     h = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(pkg)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                full = os.path.join(folder, f)
-                h.update(os.path.relpath(full, pkg).encode())
-                with open(full, "rb") as src:
-                    h.update(src.read())
+    for name, content in package_files().items():
+        h.update(name.encode())
+        h.update(content)
     return h.hexdigest()[:12]

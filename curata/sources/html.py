@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,7 +35,10 @@ _IMPLIED_CLOSE = {
     "thead": {"thead", "tbody", "tfoot", "tr", "td", "th"},
     "tbody": {"thead", "tbody", "tfoot", "tr", "td", "th"},
     "tfoot": {"thead", "tbody", "tfoot", "tr", "td", "th"},
+    "li": {"li"},
 }
+_LIST_SCOPE = frozenset(["ul", "ol", "menu", "td", "th"])
+_TABLE_PARTS = frozenset(["table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"])
 _TABLE_SCOPE = frozenset(["table", "#document"])
 
 
@@ -94,7 +98,7 @@ class _TreeBuilder(HTMLParser):
         if not closes:
             return
         node, target = self.cur, None
-        while node is not None and node.tag not in _TABLE_SCOPE:
+        while node is not None and node.tag not in _TABLE_SCOPE and not (tag == "li" and node.tag in _LIST_SCOPE):
             if node.tag in closes:
                 target = node
             node = node.parent
@@ -105,8 +109,11 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(_Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
 
     def handle_endtag(self, tag):
+        """Closes the nearest such element; a stray end tag closes nothing outside its table or cell."""
         node = self.cur
         while node is not None and node.tag != tag:
+            if node.tag == "table" or (node.tag in _TABLE_PARTS and tag not in _TABLE_PARTS):
+                return
             node = node.parent
         if node is not None and node.parent is not None:
             self.cur = node.parent
@@ -289,7 +296,11 @@ def delimited_records(text: str, sep: str = ";"):
     rows are padded to the header.
     """
     text = (text or "").removeprefix("\ufeff")  # a byte-order mark is not part of the header
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    # a carriage return without a line feed belongs to its field: a character that the text lacks stands in
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    lines = io.StringIO(re.sub(r"\r(?!\n)", stand_in, text), newline="")
+    reader = ([v.replace(stand_in, "\r") for v in rec] for rec in csv.reader(lines, delimiter=sep, quotechar='"', doublequote=True))
     header = None
     rows = []
     for rec in reader:
