@@ -276,7 +276,7 @@ def partition_matched(spark: SparkSession, root: str) -> DataFrame:
 
 def product_substances(spark: SparkSession, root: str) -> DataFrame:
     """Substances linked to each product, exported sorted by ``Code_ARP`` with a BOM."""
-    return _stored(spark, substances_of(cascade_frame(spark, root)), "product_substances", sort=["Code_ARP"])
+    return _stored(spark, substances_of(cascade_frame(spark, root)), "product_substances", sort=[F.col("Code_ARP").asc_nulls_last()])
 
 
 def unmatched_detail(spark: SparkSession, root: str) -> DataFrame:
