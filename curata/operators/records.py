@@ -27,6 +27,9 @@ CODE_HEADING = rf"(?Us)^{WS}*\d+{WS}+[A-Z0-9]{{3,6}}{WS}+0"
 # then a 7-character code that ends the line before optional whitespace.
 DELETE_RECORD = rf"(?Us)\bDelete\b(.*?)([A-Z0-9]{{7}}){WS}*$"
 
+# An entry that brings a code in: the whole words Add or Revise to, and a code ending the line.
+ADDED_CODE = rf"(?Us)\b(?:Add|Revise to)\b.*?([A-Z0-9]{{7}}){WS}*$"
+
 
 def extract_code_records(
     lines: DataFrame, line: str = "line", year: str = "year", line_no: str = "line_no"

@@ -7,27 +7,22 @@ row per request of a yearly list page.
 
 from __future__ import annotations
 
+import datetime
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curata.functions.text import strip_code_prefix
 from curata.operators.tables import response_status, successful
-from curata.plans.releases import deleted_codes_frame
-from curata.session import read_table, run_dir
-from curata.sources.files import read_csv, write_csv
+from curata.plans.releases import addenda_text, build_deleted_records, deleted_codes_frame, exported
+from curata.session import read_table, run_dir, stored
 from curata.sources.html import html_list_items
-from curata.sources.web import fetch_with_cache, http_get
+from curata.sources.web import Request, fetch_with_cache, http_get, refresh
 
 FIRST_YEAR, LAST_YEAR = 2016, 2026
 
-DELETED_SCHEMA = T.StructType(
-    [
-        T.StructField("code", T.StringType()),
-        T.StructField("libelle", T.StringType()),
-        T.StructField("annee_suppression", T.IntegerType()),
-    ]
-)
+log = logging.getLogger(__name__)
 
 
 def list_pages(spark: SparkSession, root: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -57,8 +52,7 @@ def deleted_codes_from_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = list_pages(spark, root)
     out = run_dir(spark, "deleted_codes_from_pages")
     response_status(pages, "list_responses").filter(~F.col("ok")).write.parquet(f"{out}/skipped")
-    write_csv(build_page_deletions(pages), f"{out}/export")
-    return read_csv(spark, f"{out}/export", DELETED_SCHEMA)
+    return exported(build_page_deletions(pages), "deleted_codes_from_pages")
 
 
 def html_list_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +88,7 @@ def union_releases(spark: SparkSession, root: str) -> DataFrame:
 
 def deletion_sources_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per (code, year), whether the addenda and the list pages report the deletion."""
-    left = deleted_codes_frame(spark, root).select("code", "annee_suppression").distinct().withColumn("in_addenda", F.lit(True))
+    left = build_deleted_records(addenda_text(spark, root)).select("code", "annee_suppression").distinct().withColumn("in_addenda", F.lit(True))
     right = page_deletions_frame(spark, root).select("code", "annee_suppression").distinct().withColumn("in_pages", F.lit(True))
     both = left.join(right, ["code", "annee_suppression"], "full_outer")
     return both.select(
@@ -114,7 +108,17 @@ def fetch_pages_job(spark: SparkSession, root: str) -> DataFrame:
     """
     recorded = read_table(spark, root, "list_responses")
     urls = recorded.select("url", F.col("year").cast("int").alias("year")).distinct()
-    return fetch_with_cache(urls, recorded, lambda: http_get(timeout=15.0))
+    return stored(fetch_with_cache(urls, recorded, lambda: http_get(timeout=15.0)), "fetched_pages")
+
+
+def refresh_pages(cached: DataFrame, wanted: DataFrame, request: Request, now: datetime.datetime, max_age_days: int = 365) -> DataFrame:
+    """Cached responses brought up to date by :func:`curata.sources.web.refresh`, stored before
+    any further use, so that no request is repeated. Pages that are still unsuccessful are
+    listed in a table of their own, and their number is logged."""
+    fresh = stored(refresh(cached, wanted, request, now, max_age_days), "refreshed_pages")
+    failed = stored(fresh.filter(~F.coalesce(F.col("status") == 200, F.lit(False))).select("source", "url", "status", "requests"), "unsuccessful_pages")
+    log.warning("%d pages are still unsuccessful", failed.count())
+    return fresh
 
 
 # ---------------------------------------------------------------- result statements (SQL)

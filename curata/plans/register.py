@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from curata.functions.text import compose_label, format_code, normalize_text
-from curata.operators.keys import surrogate_codes
-from curata.operators.linkage import canonical_dictionary, fuzzy_best_match, link_values
+from curata.functions.text import WS, compose_label, format_code, normalize_text, strip_text
+from curata.operators.keys import row_numbers, surrogate_codes
+from curata.operators.linkage import best_pairs, canonical_dictionary, link_values, similar_pairs
 from curata.operators.tables import (
     drop_empty_cell_columns,
     long_cells,
@@ -29,24 +27,27 @@ from curata.operators.tables import (
     split_pieces,
     successful,
 )
-from curata.operators.versioned import commit, committed_step, last_commit, new_data_path
-from curata.session import code_fingerprint, cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread
-from curata.sources.files import write_csv_bom
+from curata.operators.versioned import commit, commit_snapshot, committed_step, last_commit, new_data_path
+from curata.session import code_fingerprint, cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread, stored
+from curata.sources.files import write_csv_bom, write_rows
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
 
 log = logging.getLogger(__name__)
 
 CUTOFF = 0.8
-# Estimates below this are replaced by exact counts, which are cheap at that size.
 
 
 # ---------------------------------------------------------------- inputs
 
 
+def routed(responses: DataFrame) -> DataFrame:
+    """Successful responses with their reader: ``url, content_type, route, body``."""
+    return successful(responses).select("url", "content_type", route("content_type").alias("route"), "body")
+
+
 def register_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Successful register responses with their reader: ``url, content_type, route, body``."""
-    ok = successful(read_table(spark, root, "register_responses"))
-    return ok.select("url", "content_type", route("content_type").alias("route"), "body")
+    """Successful register responses with their reader."""
+    return routed(read_table(spark, root, "register_responses"))
 
 
 def register_rows(spark: SparkSession, root: str, choose: str = "register") -> DataFrame:
@@ -84,12 +85,20 @@ def build_pieces(products: DataFrame) -> DataFrame:
     pieces = split_pieces(products.withColumnRenamed("dci", "DCI_brute"), "DCI_brute")
     distinct = pieces.select("Substance_texte").distinct()
     norms = distinct.select("Substance_texte", normalize_text(F.col("Substance_texte")).alias("Substance_norm"))
-    return cut_lineage(pieces.join(norms, "Substance_texte"))
+    return stored(pieces.join(stored(norms, "ingredient_texts"), "Substance_texte"), "ingredients")
+
+
+def ingredient_norms(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct ``Substance_norm`` of the register."""
+    return build_pieces(register_fields(register_rows(spark, root)).select("dci").distinct()).select("Substance_norm").distinct()
 
 
 def build_cascade(pieces: DataFrame, dict_: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """Every ingredient occurrence with its link: kind, score, matched key, code, label."""
-    links = link_values(pieces, dict_, "Substance_norm", cutoff)
+    """Every ingredient occurrence with its link: kind, score, matched key, code, label.
+
+    The links, one per distinct text, are stored before they are joined to the occurrences, so
+    that the occurrences of a frequent ingredient can be split over tasks."""
+    links = stored(link_values(pieces, dict_, "Substance_norm", cutoff), "ingredient_links")
     return pieces.join(links, "Substance_norm", "left")
 
 
@@ -146,11 +155,10 @@ def _stored(
     if skipped is not None:
         skipped.write.parquet(f"{base}/skipped")
     df.write.parquet(f"{base}/table")
-    stored = spark.read.parquet(f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
     if bom_export:
-        out = stored.orderBy(*sort) if sort else stored
-        write_csv_bom(out, f"{base}/export")
-    return stored
+        write_csv_bom(table.orderBy(*sort) if sort else table, f"{base}/export")
+    return table
 
 
 # ---------------------------------------------------------------- jobs
@@ -202,9 +210,9 @@ def attach_surrogate_job(spark: SparkSession, root: str) -> DataFrame:
 
 def compose_label_job(spark: SparkSession, root: str) -> DataFrame:
     """Every register row's product label, name and packaging."""
-    return build_products(register_rows(spark, root)).select(
-        "url", "row_idx", F.col("Libelle_medicament").alias("label")
-    )
+    fields = register_fields(register_rows(spark, root))
+    label = compose_label(F.col("name"), F.when(F.col("has_packaging"), F.col("packaging")))
+    return fields.select("url", "row_idx", label.alias("label"))
 
 
 def product_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -233,9 +241,7 @@ def canonical_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def match_exact(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct normalised ingredient with its exact dictionary entry, or nulls."""
-    products = build_products(register_rows(spark, root))
-    norms = build_pieces(products).select("Substance_norm").distinct()
-    d = dictionary(spark, root)
+    norms, d = ingredient_norms(spark, root), dictionary(spark, root)
     return norms.join(d, norms["Substance_norm"] == d["libelle_norm"], "left").select(
         "Substance_norm",
         F.col("code_substance").alias("Code_substance"),
@@ -243,13 +249,32 @@ def match_exact(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fuzzy_links(norms: DataFrame, d: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Every similar dictionary key of each ``Substance_norm`` that has no exact key."""
+    rest = norms.join(d, norms["Substance_norm"] == d["libelle_norm"], "left_anti")
+    return similar_pairs(rest, d, "Substance_norm", "libelle_norm", cutoff)
+
+
+def fuzzy_link_review(spark: SparkSession, root: str) -> DataFrame:
+    """Fuzzy links to check by hand: each with the most similar key of another substance and
+    the number of products that use the ingredient."""
+    pieces = build_pieces(build_products(register_rows(spark, root)))
+    d = dictionary(spark, root)
+    codes = d.select(F.col("libelle_norm").alias("matched_key"), F.col("code_substance").alias("code"))
+    pairs = stored(fuzzy_links(pieces.select("Substance_norm").distinct(), d).join(codes, "matched_key"), "similar_keys")
+    best = best_pairs(pairs, "Substance_norm").join(codes, "matched_key")
+    rivals = pairs.join(best.select("Substance_norm", F.col("code").alias("own")), "Substance_norm").filter(~F.col("code").eqNullSafe(F.col("own")))
+    rivals = best_pairs(rivals, "Substance_norm").toDF("Substance_norm", "runner_up", "runner_up_score")
+    products = pieces.groupBy("Substance_norm").agg(F.count_distinct("Code_ARP").alias("Nb_medicaments"))
+    return best.drop("code").join(rivals, "Substance_norm", "left").join(products, "Substance_norm").select(
+        "Substance_norm", "matched_key", "score", "runner_up", "runner_up_score", "Nb_medicaments"
+    )
+
+
 def match_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     """Best similar dictionary key for each normalised ingredient without an exact key."""
-    products = build_products(register_rows(spark, root))
-    norms = build_pieces(products).select("Substance_norm").distinct()
     d = dictionary(spark, root)
-    rest = norms.join(d, norms["Substance_norm"] == d["libelle_norm"], "left_anti")
-    best = fuzzy_best_match(rest, d, "Substance_norm", "libelle_norm", CUTOFF)
+    best = best_pairs(fuzzy_links(ingredient_norms(spark, root), d), "Substance_norm")
     return best.join(d, best["matched_key"] == d["libelle_norm"]).select(
         "Substance_norm",
         "matched_key",
@@ -287,13 +312,13 @@ def unmatched_detail(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unmatched texts with the number of products using them, exported largest first."""
     summary = summary_of(unmatched_of(cascade_frame(spark, root)))
-    stored = _stored(
+    table = _stored(
         spark, summary, "unmatched_summary",
         sort=[F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"],
     )
-    for row in top_of(stored, 5).collect():
+    for row in top_of(table, 5).collect():
         log.warning("unmatched: %s (%s) in %d products", row["Substance_norm"], row["Substance_texte"], row["Nb_medicaments"])
-    return stored
+    return table
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
@@ -330,53 +355,122 @@ def approx_distinct_ingredients(spark: SparkSession, root: str, log_size: int =
     ])
 
 
-def frequent_values(df: DataFrame, value: str, counters: int) -> DataFrame:
-    """At most ``counters`` candidate heavy hitters of ``value``, containing every value that
-    holds more than ``2 / (counters + 1)`` of all rows.
+def approx_top_unmatched(spark: SparkSession, root: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent unmatched normalised texts (occurrences before any distinct).
 
-    Each partition keeps a Misra-Gries summary with ``counters`` counters (every counter
-    undercounts its value by at most the partition's rows / (counters + 1)); the summaries
-    are merged by summing counters, and the ``counters`` largest sums are kept. The counters
-    sum to at most the number of rows, so at most ``counters`` values can exceed
-    ``rows / (counters + 1)`` after merging, and every value above twice that share does.
-    """
-    schema = T.StructType([T.StructField(value, df.schema[value].dataType), T.StructField("_c", T.LongType())])
-
-    def summarise(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for v in pdf[value]:
-                if v in counts:
-                    counts[v] += 1
-                elif len(counts) < counters:
-                    counts[v] = 1
-                else:
-                    for key in list(counts):
-                        counts[key] -= 1
-                        if counts[key] == 0:
-                            del counts[key]
-        yield pd.DataFrame({value: list(counts), "_c": list(counts.values())}, columns=[value, "_c"])
-
-    merged = df.select(value).mapInPandas(summarise, schema).groupBy(value).agg(F.sum("_c").alias("_c"))
-    return merged.orderBy(F.col("_c").desc(), F.col(value)).limit(counters).select(value)
-
-
-def approx_top_unmatched(spark: SparkSession, root: str, k: int = 20, share: float = 0.01) -> DataFrame:
-    """The most frequent unmatched normalised texts (occurrences before any distinct).
-
-    Candidates come from merged Misra-Gries summaries sized so that every value above
-    ``share`` of all occurrences survives. There are at most ``2 / share`` of them whatever
-    the data size, so they are broadcast, and their occurrences are counted exactly in one
-    pass: each estimate is exact.
+    One aggregation keeps counters for ``tracked`` texts at most. A count is never too low, and
+    too high by at most about ``3.5 / tracked`` of all occurrences.
     """
-    occ = cascade_frame(spark, root).filter(F.col("Code_substance").isNull()).select("Substance_norm")
-    occ = cut_lineage(occ.filter(F.col("Substance_norm").isNotNull()))
-    counters = int(2 / share)
-    cands = frequent_values(occ, "Substance_norm", counters)
-    counted = occ.join(F.broadcast(cands), "Substance_norm", "left_semi").groupBy("Substance_norm").agg(
-        F.count(F.lit(1)).alias("occurrences")
+    unmatched = cascade_frame(spark, root).filter("Code_substance is null and Substance_norm is not null")
+    top = unmatched.agg(F.expr(f"approx_top_k(Substance_norm, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("Substance_norm", "occurrences")
+
+
+# ---------------------------------------------------------------- register pages over time
+
+
+def register_page_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Whether the products of each register page can be read, and if not, the first reason:
+    ``http``, ``no_table``, ``no_name``, ``no_dci`` or ``no_rows``. In strict mode a page with a
+    problem fails the job."""
+    responses = read_table(spark, root, "register_responses")
+    rows = payload_tables(routed(responses), headers=True)
+    found = resolve_columns(rows.groupBy("url").agg(F.first("header").alias("header"), F.count("row_idx").cast("int").alias("n_rows")))
+    pages = responses.select("url", "status", (F.coalesce(F.length("body"), F.lit(0)) == 0).alias("blank")).join(found, "url", "left")
+    problem = (
+        F.when(~F.coalesce(F.col("status") == 200, F.lit(False)), "http")
+        .when(F.col("blank") | F.col("header").isNull(), "no_table")
+        .when(F.col("name_pos").isNull(), "no_name")
+        .when(F.col("dci_pos").isNull(), "no_dci")
+        .when(F.col("n_rows") == 0, "no_rows")
     )
-    return counted.orderBy(F.col("occurrences").desc(), "Substance_norm").limit(k)
+    audit = stored(pages.select("url", "status", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), problem.alias("problem")), "register_page_audit")
+    if strict and (bad := audit.filter(F.col("problem").isNotNull()).first()):
+        raise RuntimeError(f"register page {bad['url']}: {bad['problem']}")
+    return audit
+
+
+def register_wide_export(spark: SparkSession, root: str) -> DataFrame:
+    """The whole register as one wide table with a column per distinct header text.
+
+    A header that repeats a text has a column for each time. Cells without a header text, or
+    beyond the header's end, belong to the empty text. Returns url, row_idx, the column names
+    and the row's values in that order. The same table is exported as one CSV table: the first
+    part file holds the header line, after a byte-order mark, and the others hold the rows. Only
+    the column names pass through the driver.
+    """
+    rows = stored(payload_tables(register_pages(spark, root), headers=True), "register_tables")
+    places = F.expr("transform(sequence(1, greatest(size(header), coalesce(size(cells), 0), 1)), i -> coalesce(get(header, i - 1), ''))")
+    counted = "transform(texts, (t, i) -> struct(t as text, size(filter(slice(texts, 1, i + 1), u -> u = t)) as nth))"
+    placed = rows.filter("size(header) > 0 or size(cells) > 0").withColumn("texts", places).withColumn("columns", F.expr(counted))
+    columns = placed.select(F.explode("columns").alias("c")).distinct().select("c.*").orderBy("text", "nth").collect()
+    names = [c["text"] for c in columns]
+    values = F.map_from_arrays("columns", F.expr("transform(columns, (c, i) -> get(cells, i))"))
+    keys = [F.struct(F.lit(c["text"]).alias("text"), F.lit(c["nth"]).alias("nth")) for c in columns]
+    wide = placed.filter("row_idx is not null").withColumn("values", values)
+    cells = F.array(*[F.col("values")[k] for k in keys]) if keys else F.array().cast("array<string>")
+    header = F.array(*map(F.lit, names)).cast("array<string>")
+    wide = stored(wide.select("url", "row_idx", header.alias("header"), cells.alias("cells")), "register_wide")
+
+    first = spark.range(0, 1, 1, 1).select(*[F.lit(n).alias(f"c{i}") for i, n in enumerate(["\ufeffurl", "row_idx", *names])])
+    lines = wide.select(F.col("url").alias("c0"), F.col("row_idx").cast("string").alias("c1"), *[F.col("cells")[i].alias(f"c{i + 2}") for i in range(len(names))])
+    write_rows(first.union(lines), run_dir(spark, "register_wide_export"))
+    return wide
+
+
+def extend_product_codes(spark: SparkSession, names: DataFrame, folder: str) -> DataFrame:
+    """The code table ``(name, rank, Code_ARP, first_seen)`` in ``folder``, extended by the
+    names that it lacks.
+
+    ``names`` has name and first_seen. New names get the next numbers in the order in which
+    they were first seen, then in binary order; a code once given never changes. Without new
+    names nothing is written.
+    """
+    last = last_commit(spark, folder)
+    known = spark.read.parquet(last[2]) if last else None
+    new = stored(names if known is None else names.join(known, "name", "left_anti"), "new_names")
+    if known is not None and new.isEmpty():
+        return known
+    given = known.agg(F.max("rank")).first()[0] or 0 if known is not None else 0
+    ranked = row_numbers(new, [F.col("first_seen").asc(), F.col("name").asc()]).withColumn("rank", F.col("rank") + F.lit(given))
+    ranked = ranked.select("name", "rank", format_code(F.col("rank")).alias("Code_ARP"), "first_seen")
+    return commit_snapshot(spark, folder, "codes", ranked if known is None else known.unionByName(ranked))
+
+
+def names_first_seen(responses: DataFrame) -> DataFrame:
+    """Each distinct product name of the register pages with its earliest ``fetched_at``."""
+    rows = register_fields(payload_tables(routed(responses))).select("url", "name").filter(F.col("name").isNotNull()).distinct()
+    return rows.join(responses.select("url", "fetched_at"), "url").groupBy("name").agg(F.min("fetched_at").alias("first_seen"))
+
+
+def stable_product_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Product codes kept in a stored table, which later register pages only extend.
+
+    The table lies below the shared folder under a name derived from the input and from this
+    package's code, so the same code over the same pages finds its codes again.
+    """
+    table = f"{root.rstrip('/')}/register_responses.parquet"
+    folder = f"{shared_root(spark)}/curata/stable_product_codes/{input_fingerprint(spark, [table])}-{code_fingerprint()}"
+    names = names_first_seen(read_table(spark, root, "register_responses"))
+    return extend_product_codes(spark, names, folder).select("name", "Code_ARP", "first_seen")
+
+
+def register_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Products with their ingredient lists that only one of two sets of register responses has.
+
+    Spanned cells count in every place they cover, and whitespace doesn't matter. ``change`` is
+    ``added`` for pairs of ``new`` alone and ``removed`` for pairs of ``old`` alone.
+    """
+
+    def clean(c: str):
+        return F.nullif(strip_text(F.regexp_replace(c, f"(?U){WS}+", " ")), F.lit("")).alias(c)
+
+    def products(responses: DataFrame, is_new: bool) -> DataFrame:
+        fields = register_fields(payload_tables(routed(responses), spans=True)).select(clean("name"), clean("dci"))
+        return fields.filter(F.col("name").isNotNull()).select("*", F.lit(is_new).alias("new"))
+
+    sides = products(old, False).union(products(new, True)).groupBy("name", "dci").agg(F.bool_and("new").alias("added"), F.bool_or("new").alias("kept"))
+    return sides.filter("added or not kept").select("name", F.col("dci").alias("DCI_brute"), F.when(F.col("added"), "added").otherwise("removed").alias("change"))
 
 
 # ---------------------------------------------------------------- restartable job
@@ -386,12 +480,12 @@ def _step(spark: SparkSession, path: str, build, export=None) -> DataFrame:
     """Runs a step once: a committed step is read back; one without a commit is built again
     into a new folder and committed, so a restart neither loses nor repeats rows. The export
     of a step is committed the same way."""
-    stored = committed_step(spark, f"{path}/table", build)
+    table = committed_step(spark, f"{path}/table", build)
     if export is not None and last_commit(spark, f"{path}/export") is None:
         target = new_data_path(f"{path}/export", "export")
-        export(stored, target)
+        export(table, target)
         commit(spark, f"{path}/export", "export", target)
-    return stored
+    return table
 
 
 def register_linkage(spark: SparkSession, root: str, job_dir: str, cutoff: float = CUTOFF) -> dict[str, DataFrame]:

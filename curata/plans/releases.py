@@ -8,11 +8,13 @@ DataFrame-level builders next to them take any line table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curata.operators.records import (
+    ADDED_CODE,
     CODE_RECORD,
     DELETE_RECORD,
     bad_byte_report,
@@ -23,21 +25,12 @@ from curata.operators.records import (
     rejected_code_lines,
 )
 from curata.operators.versioned import commit, last_commit, merge_version
-from curata.session import code_fingerprint, input_fingerprint, read_table, run_dir, shared_root
-from curata.sources.files import read_csv, write_csv
+from curata.session import code_fingerprint, input_fingerprint, prepare, read_table, run_dir, shared_root, stored
+from curata.sources.files import missing_release_files, read_release_lines, write_csv
 
-FIRST_YEAR, LAST_YEAR = 2014, 2026
+log = logging.getLogger(__name__)
 
-CATALOG_SCHEMA = T.StructType(
-    [T.StructField("code", T.StringType()), T.StructField("libelle", T.StringType())]
-)
-DELETED_SCHEMA = T.StructType(
-    [
-        T.StructField("code", T.StringType()),
-        T.StructField("libelle", T.StringType()),
-        T.StructField("annee_suppression", T.IntegerType()),
-    ]
-)
+FIRST_YEAR, LAST_YEAR = 2014, 2026
 
 
 # ---------------------------------------------------------------- inputs
@@ -81,11 +74,17 @@ def build_deleted_records(addenda: DataFrame) -> DataFrame:
 def build_enriched_deletions(deletions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left join of deletion records to the one-row-per-code catalog.
 
-    The catalog side is hash-partitioned by its aggregation already, so the sort-merge join
-    shuffles only the deletions; adaptive execution turns it into a broadcast join when the
-    catalog turns out small and splits a hot code's partition on the deletion side.
+    The catalog is stored first, so both sides are shuffled directly and adaptive execution can
+    split the deletions of a hot code, or broadcast the catalog when it turns out small.
     """
-    return deletions.join(catalog, "code", "left")
+    return deletions.join(stored(catalog, "catalog"), "code", "left")
+
+
+def exported(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored, and written beside it as comma-separated UTF-8 with a header."""
+    table = stored(df, name)
+    write_csv(table, run_dir(df.sparkSession, f"{name}_export"))
+    return table
 
 
 # ---------------------------------------------------------------- jobs
@@ -94,23 +93,14 @@ def build_enriched_deletions(deletions: DataFrame, catalog: DataFrame) -> DataFr
 def code_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Latest label of every procedure code over all yearly releases, exported as CSV.
 
-    The catalog is written as comma-separated UTF-8 with a header below the shared folder,
-    and the returned rows are the exported file read back.
+    The export is comma-separated UTF-8 with a header, below the shared folder.
     """
-    catalog = build_code_catalog(release_lines(spark, root))
-    out = run_dir(spark, "code_catalog")
-    write_csv(catalog, out)
-    return read_csv(spark, out, CATALOG_SCHEMA)
+    return exported(build_code_catalog(release_lines(spark, root)), "code_catalog")
 
 
 def deleted_codes_with_labels(spark: SparkSession, root: str) -> DataFrame:
     """Delete entries of the addenda with each code's latest release label, exported as CSV."""
-    enriched = build_enriched_deletions(
-        build_deleted_records(addenda_text(spark, root)), build_code_catalog(release_lines(spark, root))
-    ).select("code", "libelle", "annee_suppression")
-    out = run_dir(spark, "deleted_codes_with_labels")
-    write_csv(enriched, out)
-    return read_csv(spark, out, DELETED_SCHEMA)
+    return exported(deleted_codes_frame(spark, root), "deleted_codes_with_labels")
 
 
 def deleted_codes_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -120,6 +110,57 @@ def deleted_codes_frame(spark: SparkSession, root: str) -> DataFrame:
     ).select("code", "libelle", "annee_suppression")
 
 
+def import_release_files(
+    spark: SparkSession, folder: str, first: int = FIRST_YEAR, last: int = LAST_YEAR,
+    order_prefix: str = "icd10pcs_order", addenda_prefix: str = "index_addenda",
+) -> DataFrame:
+    """Code catalog and labelled deletions straight from a folder of yearly release files.
+
+    Reads ``<order_prefix>_<year>.txt`` and ``<addenda_prefix>_<year>.txt`` of the inclusive
+    range; years without a file are logged and add nothing. Rows with ``output`` ``catalog``
+    are the catalog and those with ``deletions`` the deletions, each also exported as CSV.
+    """
+    prepare(spark)
+    for prefix in (order_prefix, addenda_prefix):
+        years = [r["year"] for r in missing_release_files(spark, folder, prefix, first, last).orderBy("year").collect()]
+        if years:
+            log.warning("no %s file for %s", prefix, ", ".join(map(str, years)))
+    order, addenda = (decode_lines(read_release_lines(spark, folder, p, first, last)) for p in (order_prefix, addenda_prefix))
+    catalog = exported(build_code_catalog(order), "imported_catalog")
+    deletions = build_deleted_records(addenda).join(catalog, "code", "left").select("code", "libelle", "annee_suppression")
+    deletions = exported(deletions, "imported_deletions")
+    return catalog.select(F.lit("catalog").alias("output"), "code", "libelle", F.lit(None).cast("int").alias("annee_suppression")).unionByName(
+        deletions.select(F.lit("deletions").alias("output"), "*")
+    )
+
+
+def retired_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Deleted codes with what became of them: whether the same year's addenda bring the code
+    back, the last release that holds it, and whether it is really retired.
+
+    A code is retired when it isn't brought back and no release of the deletion's year or
+    later has it; for a code that no release has this is unknown (null).
+    """
+    line = F.col("line")
+    entries = all_addenda_text(spark, root).select(
+        "year",
+        F.nullif(F.regexp_extract(line, DELETE_RECORD, 2), F.lit("")).alias("deleted"),
+        F.nullif(F.regexp_extract(line, ADDED_CODE, 1), F.lit("")).alias("added"),
+    )
+    marks = F.inline(F.array(*[F.struct(F.col(c).alias("code"), F.lit(c == "added").alias("added")) for c in ("deleted", "added")]))
+    codes = entries.select("year", marks).filter(F.col("code").isNotNull()).groupBy("code", "year").agg(
+        F.bool_or(~F.col("added")).alias("deleted"), F.bool_or("added").alias("readded")
+    )
+    last = extract_code_records(all_release_lines(spark, root)).groupBy("code").agg(F.max("year_order").alias("last_release"))
+    return codes.filter("deleted").join(last, "code", "left").select(
+        "code",
+        F.col("year").cast("int").alias("annee_suppression"),
+        "readded",
+        "last_release",
+        F.when(F.col("last_release").isNotNull(), ~F.col("readded") & (F.col("last_release") < F.col("year"))).alias("retired"),
+    )
+
+
 def extract_code_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Every code-order record with its short, long and chosen label."""
     return extract_code_records(all_release_lines(spark, root))

@@ -74,6 +74,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder and read back.
+
+    A join with the result shuffles both of its sides directly, whatever ``df`` was computed
+    by, so adaptive execution can split a key that many rows share.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def package_files() -> dict[str, bytes]:
     """This package's source files by path, whether it lies in a folder or in an archive."""
     from importlib.resources import files

@@ -31,28 +31,45 @@ COMPOSITION_SCHEMA = T.StructType(
 )
 
 
+def _yearly_files(spark: SparkSession, folder: str, prefix: str, first: int, last: int, **options: str) -> DataFrame | None:
+    """Lines of ``<prefix>_<year>.txt`` for the inclusive range as ``year, value`` and their
+    file metadata; None without any file. Only the requested years are listed (a brace glob),
+    so other releases are never read."""
+    years = ",".join(str(y) for y in range(first, last + 1))
+    try:
+        raw = spark.read.options(**options).option("pathGlobFilter", f"{prefix}_{{{years}}}.txt").text(folder)
+    except AnalysisException:
+        return None
+    name_year = F.regexp_extract(F.col("_metadata.file_name"), rf"^{re.escape(prefix)}_(\d+)\.txt$", 1)
+    return raw.select(name_year.cast("int").alias("year"), "value", F.col("_metadata.file_block_start").alias("block"))
+
+
 def scan_yearly_text(
     spark: SparkSession, folder: str, prefix: str, year_start: int, year_end: int
 ) -> DataFrame:
     """One row ``(year, line)`` per line of ``<prefix>_<year>.txt`` for the inclusive range.
 
-    Only the requested years are listed (a brace glob), so other releases are never read.
     Lines split on LF; one trailing CR is removed too. Absent years add nothing, and no
     file at all gives an empty table with the same columns.
     """
-    years = ",".join(str(y) for y in range(year_start, year_end + 1))
-    try:
-        raw = (
-            spark.read.option("pathGlobFilter", f"{prefix}_{{{years}}}.txt")
-            .option("lineSep", "\n")
-            .text(folder)
-        )
-    except AnalysisException:
+    raw = _yearly_files(spark, folder, prefix, year_start, year_end, lineSep="\n")
+    if raw is None:
         return spark.createDataFrame([], YEARLY_LINES)
-    name_year = F.regexp_extract(
-        F.col("_metadata.file_name"), rf"^{re.escape(prefix)}_(\d+)\.txt$", 1
-    ).cast("int")
-    return raw.select(name_year.alias("year"), drop_trailing_cr(F.col("value")).alias("line"))
+    return raw.select("year", drop_trailing_cr(F.col("value")).alias("line"))
+
+
+def read_release_lines(spark: SparkSession, folder: str, prefix: str, first: int, last: int) -> DataFrame:
+    """``line_no, year, raw``: the bytes of each line of ``<prefix>_<year>.txt``, in any order.
+
+    LF, CR LF and a lone CR each end a line. ``line_no`` orders the lines of a year as its file
+    does: it is the start of the file's block that a task reads, then the position within it,
+    so a large file is read by many tasks and none has to count the lines before its own.
+    """
+    raw = _yearly_files(spark, folder, prefix, first, last)
+    if raw is None:
+        return spark.createDataFrame([], "line_no struct<block: bigint, position: bigint>, year int, raw binary")
+    line_no = F.struct("block", F.monotonically_increasing_id().alias("position"))
+    return raw.select(line_no.alias("line_no"), "year", F.col("value").cast("binary").alias("raw"))
 
 
 def present_years(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
@@ -147,6 +164,12 @@ def write_csv_bom(df: DataFrame, path: str, sep: str = ";", mode: str = "errorif
     )
 
 
+def write_rows(df: DataFrame, path: str) -> None:
+    """Comma-separated UTF-8 without a header of its own: the rows alone, in the order of the
+    part files. For tables whose first row is a header that column names can't express."""
+    df.write.options(**_CSV_WRITE | {"header": "false"}).option("emptyValue", "").csv(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", bom: bool = False
 ) -> DataFrame:

@@ -196,14 +196,45 @@ def _cell_text(node: _Node) -> str | None:
     return text or None
 
 
-def tables(html: str):
+def _span(cell: _Node, name: str, most: int) -> int:
+    """Value of a span attribute: 1 when absent or not a number, at most what HTML allows."""
+    value = (cell.attrs.get(name) or "").strip()
+    return min(most, int(value)) if re.fullmatch("[0-9]{1,9}", value) else 1
+
+
+def _row_cells(tr: _Node, above: dict[int, tuple[int, str | None]] | None) -> list[str | None]:
+    """Cell texts of a row. With ``above`` - by column, for how many more rows a cell reaches
+    down, and its text - every cell counts in each place it covers; ``above`` is brought forward."""
+    out = []
+    cells = [c for c in tr.children if not isinstance(c, str) and c.tag in ("td", "th")]
+    if above is None:
+        return [_cell_text(c) for c in cells]
+    reach = {}
+    for cell in cells:
+        text, rows = _cell_text(cell), _span(cell, "rowspan", 65534) or 65534  # 0: to the end of the group
+        for _ in range(_span(cell, "colspan", 1000) or 1):
+            while len(out) in above:
+                out.append(above[len(out)][1])
+            if rows > 1:
+                reach[len(out)] = (rows - 1, text)
+            out.append(text)
+    for column in range(len(out), max(above, default=-1) + 1):
+        out.append(above[column][1] if column in above else None)
+    left = {column: (rows - 1, text) for column, (rows, text) in above.items() if rows > 1}
+    above.clear()
+    above.update(left | reach)
+    return out
+
+
+def tables(html: str, spans: bool = False):
     """``(table_idx, header, rows)`` for every ``table`` element of a page.
 
     Every ``table`` element counts, in document order. The header is the ``th`` texts of
     ``thead`` (several header rows joined per column with a space), else the leading rows
     made only of ``th``; with none, ``0, 1, 2, ...``. Every other ``tr`` is a row with one
     cell per ``td`` or ``th``; rows of nested tables belong to the nested table. Short rows
-    are padded with nulls to the header width.
+    are padded with nulls to the header width. With ``spans``, a cell with ``rowspan`` or
+    ``colspan`` counts in every place it covers, down to the end of its row group at most.
     """
     root = parse_html(html)
     all_tables = [n for n in root.iter() if n.tag == "table"]
@@ -212,14 +243,12 @@ def tables(html: str):
         head_rows, body_rows = [], []
         ordered = []
         _collect_rows(table, False, ordered)
+        group, above = None, None
         for tr, in_head in ordered:
-            cells, all_th = [], True
-            for cell in tr.children:
-                if isinstance(cell, str) or cell.tag not in ("td", "th"):
-                    continue
-                all_th = all_th and cell.tag == "th"
-                cells.append(_cell_text(cell))
-            (head_rows if in_head else body_rows).append((cells, all_th))
+            if spans and tr.parent is not group:
+                group, above = tr.parent, {}
+            all_th = all(isinstance(cell, str) or cell.tag != "td" for cell in tr.children)
+            (head_rows if in_head else body_rows).append((_row_cells(tr, above), all_th))
         if not head_rows:
             while body_rows and body_rows[0][1] and body_rows[0][0]:
                 head_rows.append(body_rows.pop(0))
@@ -379,12 +408,16 @@ def chosen_table_headers(pages: DataFrame) -> DataFrame:
     return spread(pages.select("url", "body"), "url").mapInPandas(run, HEADER_SCHEMA)
 
 
-def payload_tables(pages: DataFrame, choose: str = "register", sep: str = ";") -> DataFrame:
+def payload_tables(
+    pages: DataFrame, choose: str = "register", sep: str = ";", spans: bool = False, headers: bool = False
+) -> DataFrame:
     """Rows of one table per response of ``pages (url, route, body)``, in one pass.
 
     ``route`` is ``html`` or ``delimited``. HTML pages give the table picked by
     :func:`choose_table` (``choose="register"``) or their first table (``choose="first"``);
-    delimited bodies give their records as table 0. Output as :func:`html_tables`.
+    delimited bodies give their records as table 0. Output as :func:`html_tables`. ``spans`` is
+    as in :func:`tables`; with ``headers`` each table also gives a row without ``row_idx`` and
+    ``cells``, so that one without rows shows its header.
     """
     if choose not in ("register", "first"):
         raise ValueError("choose must be 'register' or 'first'")
@@ -394,7 +427,7 @@ def payload_tables(pages: DataFrame, choose: str = "register", sep: str = ";") -
             rows = []
             for url, kind, body in zip(pdf["url"], pdf["route"], pdf["body"]):
                 if kind == "html":
-                    found = tables(body)
+                    found = tables(body, spans)
                     idx = choose_table([h for _, h, _ in found]) if choose == "register" else (0 if found else None)
                     if idx is None:
                         continue
@@ -402,6 +435,8 @@ def payload_tables(pages: DataFrame, choose: str = "register", sep: str = ";") -
                 else:
                     idx = 0
                     header, trs = delimited_records(body, sep)
+                if headers:
+                    rows.append((url, idx, header, None, None))
                 for r_idx, cells in enumerate(trs):
                     rows.append((url, idx, header, r_idx, cells))
             yield pd.DataFrame(rows, columns=TABLE_SCHEMA.fieldNames()).astype(

@@ -151,6 +151,6 @@ def test_salted_hot_tokens_give_the_same_matches(spark):
     queries = [f"PARA{c}ETAMO{d}" for c in "ABCE" for d in "XY"] + ["CODEINA", "QQ"]
     q = spark.createDataFrame([(x,) for x in queries], "q string")
     k = spark.createDataFrame([(x,) for x in keys], "k string")
-    salted = fuzzy_best_match(q, k, "q", "k", hot_token=1, salts=3).collect()
+    salted = fuzzy_best_match(q, k, "q", "k", task_rows=1).collect()
     got = {r["q"]: (r["matched_key"], round(r["score"], 9)) for r in salted}
     assert got == brute_best(queries, keys)

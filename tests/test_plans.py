@@ -68,3 +68,20 @@ def test_no_single_partition_over_data_rows(spark, data_dir):
     assert plan.count("SinglePartition") == 1
     single = plan.split("SinglePartition")[1]
     assert "_part" in single.split("Exchange")[0] or "_part" in single[:400]
+
+
+def test_joins_on_frequent_values_can_be_split(spark, data_dir):
+    """Adaptive execution splits a frequent key only where both sides of a join are shuffled directly."""
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = register.build_pieces(register.build_products(register.register_rows(spark, folder)))
+        plans = [releases.enrich_left_job(spark, folder), register.build_cascade(rows, register.dictionary(spark, folder))]
+        for df in plans:
+            lines = plan_of(df).splitlines()
+            at = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+            sorts = [i for i, line in enumerate(lines) if i > at and "- Sort [" in line]
+            assert len(sorts) == 2 and all("Exchange hashpartitioning" in lines[i + 1] for i in sorts), "\n".join(lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
