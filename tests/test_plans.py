@@ -1,8 +1,6 @@
 """Physical plans: no Python in the release jobs, no Cartesian product in the similarity
 join, filters and column pruning reaching the Parquet scans."""
 
-from pyspark.sql import functions as F
-
 from curata.operators.linkage import fuzzy_best_match
 from curata.plans import composition, register, releases
 
