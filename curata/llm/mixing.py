@@ -86,21 +86,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         last = max(off)
 
 
-def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0, whole: float = WHOLE) -> DataFrame:
     """Which documents a mixture with tempered source, language and topic shares takes.
 
     Returns one row per row of ``docs`` (doc_id, text, source, lang): doc_id, source, lang,
     topic, tokens, ``probability``, ``sampled`` and ``weight``. Cells that are scarce for their
-    target are taken whole and the others in proportion; ``weight`` (1 or more) is what a scarce
-    cell still lacks, so tokens times weight of the sampled documents meet the targets.
+    target, with a share ``whole`` of the tokens, are taken whole and the others in proportion;
+    ``weight`` (1 or more) is what a scarce cell still lacks, so tokens times weight of the sampled
+    documents meet the targets. With ``whole`` at 0 only the scarcest cell is taken whole, every
+    weight is 1 and the tokens alone meet the targets.
     Documents without words carry no weight and have the probability 0; a null id counts as a
     value; repeated rows share one decision; an empty table gives an empty result.
     """
     rows = stored(with_topics(docs), "topics")
     cells = stored(rows.filter("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("size")), "cell_tokens")
     fitted = rake(cells, {m: tempered(cells, m, power) for m in MARGINS}).withColumn("rate", F.col("weight") / F.col("tokens"))
-    whole = fitted.agg(F.percentile("rate", F.lit(1 - WHOLE), F.col("tokens"))).first()[0] or 1.0
-    rate = F.col("rate") / whole
+    full = fitted.agg(F.percentile("rate", F.lit(1 - whole), F.col("tokens"))).first()[0] or 1.0
+    rate = F.col("rate") / full
     chance = F.least(F.lit(1.0), rate)
     fitted = fitted.select(F.struct(*MARGINS).alias("cell"), "size", chance.alias("probability"), F.greatest(F.lit(1.0), rate).alias("weight"))
     place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
@@ -111,8 +113,8 @@ def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0) -> DataFrame:
 
 
 def mixed(docs: DataFrame, power: float = TEMPER) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes."""
-    return keep_rows(docs, stored(mix(docs, power).select("doc_id", F.col("sampled").alias("kept")), "mixture_decisions"))
+    """The rows of ``docs`` that the mixture takes; their tokens meet the targets without weights."""
+    return keep_rows(docs, stored(mix(docs, power, whole=0.0).select("doc_id", F.col("sampled").alias("kept")), "mixture_decisions"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -159,6 +159,17 @@ def test_mixture_meets_its_targets(spark, odd, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_mixed_rows_meet_the_targets_without_weights(spark):
+    rng = random.Random(7)
+    sources = ["hot"] * 80 + ["middle"] * 19 + ["rare"]
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=50)), "en", sources[i % 100]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    taken = mixing.mixed(docs).toPandas().source.value_counts(normalize=True)  # all texts have 50 words
+    want = {s: (sources.count(s) / 100) ** mixing.TEMPER for s in set(sources)}
+    for source, target in want.items():
+        assert taken[source] == pytest.approx(target / sum(want.values()), rel=0.15)
+
+
 def test_repeated_lines(spark, none):
     passage = "\n".join(" ".join(f"p{k}x{j}" for j in range(12)) for k in range(5))
     rows = [(1, f"first own line\n{passage}\nend"), (2, f"{passage.upper()}\nsecond own line"), (3, f"third\n\n{passage}"), (4, "end"), (5, None), (6, ""), (3, f"third\n\n{passage}")]
