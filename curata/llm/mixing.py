@@ -62,28 +62,32 @@ def tempered(cells: DataFrame, margin: str, power: float = TEMPER) -> DataFrame:
     return shares.join(F.broadcast(total)).select(margin, (F.col("target") / F.col("total")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, sweeps: int = 4) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, sweeps: int = 4, settled: float = 1e-3) -> DataFrame:
     """``cells`` with ``weight``, token shares that meet the ``targets`` of every margin.
 
     ``cells`` has the columns of the margins and ``tokens``; each table of ``targets`` has the
     margin's column and ``target``. Weights are scaled to one margin after the other. After every
     ``sweeps`` sweeps the table is stored, and fitting ends when no share is off by more than
-    ``tolerance`` or no longer comes nearer, which happens when targets contradict each other.
+    ``tolerance`` or the weights have settled, which happens when targets contradict each other:
+    none grows by more than the share ``settled`` of itself a sweep. Shares that come nearer slowly are
+    no reason to stop, as the weights of small cells may have to grow a lot first.
     """
-    table = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    table = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
     for m, target in targets.items():
         table = table.join(target.withColumnRenamed("target", f"target_{m}"), m, "left").fillna(0.0, [f"target_{m}"])
-    table, last = stored(table, "cells"), float("inf")
+    table = stored(table, "cells")
     while True:
+        table = table.withColumn("before", F.col("weight"))
         for _ in range(sweeps):
             for m in targets:
                 now = F.sum("weight").over(Window.partitionBy(m))
                 table = table.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"target_{m}") / now).otherwise(0.0))
         table = stored(table, "cells")
         off = [table.groupBy(m).agg(F.abs(F.sum("weight") - F.first(f"target_{m}")).alias("off")).agg(F.max("off")).first()[0] or 0.0 for m in targets]
-        if max(off) <= tolerance or max(off) > 0.9 * last:
-            return table.drop(*(f"target_{m}" for m in targets))
-        last = max(off)
+        growth = table.filter("before > 0").agg(F.max(F.col("weight") / F.col("before") - 1)).first()[0] or 0.0
+        if max(off) <= tolerance or growth <= settled * sweeps:
+            return table.drop("before", *(f"target_{m}" for m in targets))
 
 
 def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0, whole: float = WHOLE) -> DataFrame:

@@ -170,6 +170,24 @@ def test_mixed_rows_meet_the_targets_without_weights(spark):
         assert taken[source] == pytest.approx(target / sum(want.values()), rel=0.15)
 
 
+def test_raking_goes_on_while_shares_come_nearer_slowly(spark):
+    tokens = {("a", "en"): 99_980, ("a", "fr"): 20, ("b", "en"): 20, ("b", "fr"): 99_980, ("c", "en"): 99_980, ("c", "fr"): 20}
+    cells = spark.createDataFrame([(*cell, n) for cell, n in tokens.items()], "source string, lang string, tokens long")
+    sources = spark.createDataFrame([("a", 0.3), ("b", 0.4), ("c", 0.3)], "source string, target double")
+    langs = spark.createDataFrame([("en", 0.5), ("fr", 0.5)], "lang string, target double")
+    got = mixing.rake(cells, {"source": sources, "lang": langs}).toPandas()
+    assert np.allclose(got.groupby("source").weight.sum(), [0.3, 0.4, 0.3], atol=2e-4)
+    assert np.allclose(got.groupby("lang").weight.sum(), [0.5, 0.5], atol=2e-4)
+
+
+def test_raking_ends_when_targets_contradict_each_other(spark):
+    cells = spark.createDataFrame([("a", "en", 10), ("b", "fr", 10)], "source string, lang string, tokens long")
+    sources = spark.createDataFrame([("a", 0.3), ("b", 0.7)], "source string, target double")
+    langs = spark.createDataFrame([("en", 0.5), ("fr", 0.5)], "lang string, target double")
+    got = mixing.rake(cells, {"source": sources, "lang": langs}).toPandas()
+    assert np.allclose(got.groupby("lang").weight.sum(), [0.5, 0.5])
+
+
 def test_repeated_lines(spark, none):
     passage = "\n".join(" ".join(f"p{k}x{j}" for j in range(12)) for k in range(5))
     rows = [(1, f"first own line\n{passage}\nend"), (2, f"{passage.upper()}\nsecond own line"), (3, f"third\n\n{passage}"), (4, "end"), (5, None), (6, ""), (3, f"third\n\n{passage}")]
