@@ -1,8 +1,9 @@
 """Removes passages that a document shares with an earlier one, by aligning their lines.
 
-Every line that several documents have points to the first document with it, the one with the
-smallest id. A document is aligned with each such predecessor of its lines, never with all that
-share a line, so the number of alignments grows with the number of lines. The alignment is a
+Every shortest run of consecutive lines with enough words points to the first document that has
+the whole run, the one with the smallest id. A document is aligned with each such predecessor of
+its runs, never with all that share one, so the number of alignments grows with the number of
+lines, and every passage meets a document that holds it. The alignment is a
 patience diff: lines that both documents have once are matched in their longest common order,
 then the gaps between them are aligned in the same way. Blocks of matched lines that follow
 each other in both documents and have enough words are deleted from the later document.
@@ -60,6 +61,26 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def shortest_runs(lines: list[dict], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """First and last position and hash of the runs of consecutive lines with ``min_words`` words.
+
+    For each line these are the shortest run that starts and the shortest that ends with it, so
+    together they cover every longer run.
+    """
+    i = words = 0
+    for j, line in enumerate(lines):
+        if j and line["place"] != lines[j - 1]["place"] + 1:
+            i, words = j, 0
+        fresh, words = words < min_words, words + line["words"]
+        while words >= min_words:
+            last = words - lines[i]["words"] < min_words
+            if fresh or last:
+                yield i, j, hash(tuple(x["hash"] for x in lines[i : j + 1]))
+            if last:
+                break
+            fresh, words, i = True, words - lines[i]["words"], i + 1
+
+
 def common_blocks(later: list[dict], earlier: list[dict], min_words: int) -> list[tuple[int, int]]:
     """First and last line number of the blocks to delete from ``later``.
 
@@ -92,10 +113,20 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     every = docs.mapInArrow(lines, "id long, hash long, line long, place long, words long")
     every = stored(every, "lines")
     first = every.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size"))
-    shared = stored(join_groups(every, stored(first.filter("first < last"), "shared_lines"), "hash", "size").distinct(), "lines_shared")
+    shared = join_groups(every, stored(first.filter("first < last"), "shared_lines"), "hash", "size").distinct()
     line = F.struct("place", "line", "hash", "words")
     texts = stored(shared.groupBy("id").agg(F.array_sort(F.collect_list(line)).alias("lines")), "shared_texts")
-    pairs = stored(shared.filter("first < id").select(F.col("id").alias("later"), F.col("first").alias("earlier")).distinct(), "line_pairs")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch["id"].to_pylist(), batch["lines"], strict=True):
+                found = list({run for _, _, run in shortest_runs(text.as_py(), min_words)})
+                yield pa.record_batch([pa.array([doc] * len(found), pa.int64()), pa.array(found, pa.int64())], ["id", "run"])
+
+    passages = stored(texts.mapInArrow(runs, "id long, run long"), "runs")
+    holders = passages.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size"))
+    held = join_groups(passages, stored(holders.filter("first < last"), "shared_runs"), "run", "size").filter("first < id")
+    pairs = stored(held.select(F.col("id").alias("later"), F.col("first").alias("earlier")).distinct(), "line_pairs")
     sides = [texts.select(F.col("id").alias(x), F.col("lines").alias(f"lines_{x}")) for x in ("later", "earlier")]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -197,6 +197,13 @@ def test_repeated_lines(spark, none):
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_repeated_passage_whose_lines_have_other_first_holders(spark):
+    lines = [" ".join(f"p{k}x{j}" for j in range(12)) for k in range(5)]
+    rows = [(1, "\n".join(lines[:3])), (2, "\n".join(lines[3:])), (10, "\n".join(lines)), (11, "\n".join(["own", *lines]))]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got}[11] == "own"
+
+
 def test_patience_matches_are_equal_and_rising():
     rng = random.Random(6)
     for _ in range(300):
