@@ -6,7 +6,8 @@ its runs, never with all that share one, so the number of alignments grows with
 lines, and every passage meets a document that holds it. The alignment is a
 patience diff: lines that both documents have once are matched in their longest common order,
 then the gaps between them are aligned in the same way. Blocks of matched lines that follow
-each other in both documents and have enough words are deleted from the later document.
+each other in both documents and have enough words are deleted from the later document. Passages
+that were moved or repeated can't be matched in order; they are found by their runs.
 """
 
 from __future__ import annotations
@@ -87,14 +88,18 @@ def common_blocks(later: list[dict], earlier: list[dict], min_words: int) -> lis
     Both are lists of shared lines: hash, line (number in the text), place (number among
     the lines with words) and words.
     """
-    out, block = [], []
+    out, block, left = [], [], len(later)
     for i, j in [*patience([x["hash"] for x in later], [x["hash"] for x in earlier]), (None, None)]:
         follows = block and i is not None and later[i]["place"] == later[block[-1][0]]["place"] + 1 and earlier[j]["place"] == earlier[block[-1][1]]["place"] + 1
         if block and not follows:
             if sum(later[k]["words"] for k, _ in block) >= min_words:
                 out.append((later[block[0][0]]["line"], later[block[-1][0]]["line"]))
+                left -= len(block)
             block = []
         block.append((i, j))
+    if left:
+        held = {run for _, _, run in shortest_runs(earlier, min_words)}
+        out += [(later[i]["line"], later[j]["line"]) for i, j, run in shortest_runs(later, min_words) if run in held]
     return out
 
 

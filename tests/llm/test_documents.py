@@ -204,6 +204,24 @@ def test_repeated_passage_whose_lines_have_other_first_holders(spark):
     assert {r["doc_id"]: r["text"] for r in got}[11] == "own"
 
 
+def test_moved_and_repeated_passages_are_found():
+    def text(*hashes):
+        return [{"hash": h, "line": k, "place": k, "words": 12} for k, h in enumerate(hashes)]
+
+    def deleted(later, earlier):
+        return {k for first, last in line_dedup.common_blocks(text(*later), text(*earlier), 40) for k in range(first, last + 1)}
+
+    p, q = [1, 2, 3, 4, 5], [11, 12, 13, 14, 15]
+    assert deleted([91, *p, 92], [81, *p, 82, *p, 83]) == set(range(1, 6))
+    assert deleted([*q, 91, *p], [*p, 81, *q]) == {*range(5), *range(6, 11)}
+    assert deleted([*p, 91, *p], [81, *p]) == {*range(5), *range(6, 11)}
+    rng = random.Random(8)
+    for _ in range(500):
+        a, b = ([rng.randrange(3) for _ in range(rng.randrange(16))] for _ in "ab")
+        runs = {tuple(b[k : k + 4]) for k in range(len(b) - 3)}  # four lines are the fewest with 40 words
+        assert deleted(a, b) == {k + n for k in range(len(a) - 3) if tuple(a[k : k + 4]) in runs for n in range(4)}
+
+
 def test_patience_matches_are_equal_and_rising():
     rng = random.Random(6)
     for _ in range(300):
