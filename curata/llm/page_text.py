@@ -28,13 +28,15 @@ from curata.session import read_table
 TRAINING_PAGES = 1500
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr label".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements without readable text of the page.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|select|button|textarea|title|audio|video"
+#: Elements that hold no markup; without an end tag they run to the end of the page.
+RAW = "script|style|iframe|textarea|title"
+#: Elements with markup but without readable text of the page.
+SILENT = set("noscript template svg math object canvas select button audio video".split())
 #: A tag that starts where these are open ends them first, as their end tags may be left out.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "div", "article", "section", "body"}
 ENDS_P = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -63,6 +65,7 @@ def parse(source: str) -> Page:
     """The block elements of a page and their text; broken markup closes what it leaves open."""
     page, stack, links, last = Page(), [0], 0, 0
     nodes, pieces = page.nodes, page.pieces
+    silent: dict[int, tuple[int, int]] = {}  # per open silent element the pieces and links before it
 
     def add(text: str) -> None:
         if text:
@@ -85,9 +88,19 @@ def parse(source: str) -> Page:
             if tag == "a":
                 links = 0 if m[2] else 1
             continue
+        if tag in SILENT and not m[2]:
+            if not m[4].endswith("/"):
+                silent[len(nodes)] = len(pieces), links
+                nodes.append(Node(tag, stack[-1], m[4]))
+                stack.append(len(nodes) - 1)
+            continue
+        at = m[2] and next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
+        if at and tag in SILENT:  # a whole element leaves no trace
+            start, links = silent[stack[at]]
+            del nodes[stack[at] :], pieces[start:], stack[at:]
+            continue
         pieces.append((-1, " "))
         if m[2]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
             if at:
                 del stack[at:]
                 links = 0
@@ -99,15 +112,43 @@ def parse(source: str) -> Page:
             open_tag = nodes[stack[k]].tag
             if open_tag in closes:
                 del stack[k:]
-            elif open_tag in HOLDERS:
+            elif open_tag in HOLDERS or open_tag in SILENT:
                 break
         nodes.append(Node(tag, stack[-1], m[4]))
         if not m[4].endswith("/"):
             stack.append(len(nodes) - 1)
     add(source[last:])
+    if any(node.tag in SILENT for node in nodes):
+        leave_out_labels(page)
     return page
 
 
+def leave_out_labels(page: Page) -> None:
+    """Drops the text of silent elements without an end tag, up to the first block of the page in them.
+
+    Nothing tells where such an element should have ended, so what follows its label is page text.
+    """
+    nodes, ended = page.nodes, set()
+    for at, (k, text) in enumerate(page.pieces):
+        above, k = [], max(k, 0)
+        while k and nodes[k].tag not in SILENT:
+            above.append(nodes[k].tag)
+            k = nodes[k].parent
+        if not k or k in ended:
+            continue
+        if any(tag in ENDS_P or (tag in ENDS and tag != "option") for tag in above):
+            while k:
+                ended.add(k)
+                k = nodes[k].parent
+        else:
+            node = nodes[page.pieces[at][0]]
+            if not text.isspace():
+                node.size -= len(text)
+                node.linked = min(node.linked, node.size)
+                node.stops -= text.count(".") + text.count(",")
+            page.pieces[at] = (-1, " ")
+
+
 #: Labels of a node: something else, main text, or a frame around main text.
 OTHER, MAIN, FRAME = range(3)
 

@@ -24,6 +24,16 @@ def test_main_text(spark):
     assert page_text.with_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tag", sorted(page_text.SILENT))
+def test_elements_without_end_tag_keep_the_text_after_them(tag):
+    def text(source):
+        return " ".join("".join(t for _, t in page_text.parse(source).pieces).split())
+
+    assert text(f"<div><{tag}>label</div><p>One.</p><p>Two.</p>") == "One. Two."
+    assert text(f"<body><{tag}>label<p>One.</p>Two.<p>Three.</p></body>") == "One. Two. Three."
+    assert text(f"<p>One <{tag} class=x><p>label</p></{tag}>two.</p>") == "One two."
+
+
 def test_held_out_pages():
     from curata.llm.page_samples import labelled_page
 
