@@ -30,7 +30,7 @@ MAX_SEQUENCES = 100_000
 #: About as many texts, and at most a twentieth of all, set the calibration.
 CALIBRATION_TEXTS = 2000
 #: Texts are read together up to this many bytes.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 
