@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions.text import WS, compose_label, format_code, normalize_text, strip_text
+from curata.operators.kept_tables import keep, kept, once, table_name
 from curata.operators.keys import row_numbers, surrogate_codes
-from curata.operators.linkage import best_pairs, canonical_dictionary, link_values, similar_pairs
+from curata.operators.linkage import best_pairs, canonical_dictionary, link_keys, refresh_links, similar_pairs, with_entries
 from curata.operators.tables import (
     drop_empty_cell_columns,
     long_cells,
@@ -27,7 +28,6 @@ from curata.operators.tables import (
     split_pieces,
     successful,
 )
-from curata.operators.versioned import commit, commit_snapshot, committed_step, last_commit, new_data_path
 from curata.session import code_fingerprint, cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread, stored
 from curata.sources.files import write_csv_bom, write_rows
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
@@ -93,13 +93,37 @@ def ingredient_norms(spark: SparkSession, root: str) -> DataFrame:
     return build_pieces(register_fields(register_rows(spark, root)).select("dci").distinct()).select("Substance_norm").distinct()
 
 
-def build_cascade(pieces: DataFrame, dict_: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+def kept_links(spark: SparkSession, texts: DataFrame, dict_: DataFrame, name: str, cutoff: float = CUTOFF) -> DataFrame:
+    """The link of each distinct ``Substance_norm`` of ``texts``, from the table ``name`` of earlier runs.
+
+    The table holds the links and ``name_keys`` the dictionary keys that they rest on. A run compares
+    only texts and keys that are new, or texts whose key is gone, and the tables then hold its result.
+    """
+    keys = dict_.select("libelle_norm")
+    links, known = kept(spark, name), kept(spark, f"{name}_keys")
+    if links is None or known is None:
+        found = link_keys(texts, keys, "Substance_norm", "libelle_norm", cutoff)
+    else:
+        found = refresh_links(links, known, texts, keys, "Substance_norm", "libelle_norm", cutoff)
+        if found is None:
+            return links
+    # A stop between the two writes does no harm: keys that count as new are compared once more.
+    links = keep(found, name)
+    keep(keys, f"{name}_keys")
+    return links
+
+
+def build_cascade(pieces: DataFrame, dict_: DataFrame, links: DataFrame) -> DataFrame:
     """Every ingredient occurrence with its link: kind, score, matched key, code, label.
 
     The links, one per distinct text, are stored before they are joined to the occurrences, so
     that the occurrences of a frequent ingredient can be split over tasks."""
-    links = stored(link_values(pieces, dict_, "Substance_norm", cutoff), "ingredient_links")
-    return pieces.join(links, "Substance_norm", "left")
+    return pieces.join(stored(with_entries(links, dict_), "ingredient_links"), "Substance_norm", "left")
+
+
+def links_table(root: str, cutoff: float = CUTOFF) -> str:
+    """Name of the table with the links of the register in the folder ``root``."""
+    return table_name("ingredient_links", root.rstrip("/"), str(cutoff))
 
 
 def substances_of(cascade: DataFrame) -> DataFrame:
@@ -140,8 +164,9 @@ def top_of(summary: DataFrame, k: int = 5) -> DataFrame:
 
 def cascade_frame(spark: SparkSession, root: str, cutoff: float = CUTOFF) -> DataFrame:
     """Every ingredient occurrence of the register linked to the composition dictionary."""
-    products = build_products(register_rows(spark, root))
-    return build_cascade(build_pieces(products), dictionary(spark, root), cutoff)
+    pieces = build_pieces(build_products(register_rows(spark, root)))
+    dict_ = dictionary(spark, root)
+    return build_cascade(pieces, dict_, kept_links(spark, pieces, dict_, links_table(root, cutoff), cutoff))
 
 
 def _stored(
@@ -274,14 +299,8 @@ def fuzzy_link_review(spark: SparkSession, root: str) -> DataFrame:
 def match_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     """Best similar dictionary key for each normalised ingredient without an exact key."""
     d = dictionary(spark, root)
-    best = best_pairs(fuzzy_links(ingredient_norms(spark, root), d), "Substance_norm")
-    return best.join(d, best["matched_key"] == d["libelle_norm"]).select(
-        "Substance_norm",
-        "matched_key",
-        "score",
-        F.col("code_substance").alias("Code_substance"),
-        F.col("libelle_substance").alias("Libelle_substance"),
-    )
+    links = kept_links(spark, ingredient_norms(spark, root), d, links_table(root))
+    return with_entries(links.filter("kind = 'fuzzy'").drop("kind"), d).select("Substance_norm", "matched_key", "score", "Code_substance", "Libelle_substance")
 
 
 def match_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +421,7 @@ def register_wide_export(spark: SparkSession, root: str) -> DataFrame:
     rows = stored(payload_tables(register_pages(spark, root), headers=True), "register_tables")
     places = F.expr("transform(sequence(1, greatest(size(header), coalesce(size(cells), 0), 1)), i -> coalesce(get(header, i - 1), ''))")
     counted = "transform(texts, (t, i) -> struct(t as text, size(filter(slice(texts, 1, i + 1), u -> u = t)) as nth))"
-    placed = rows.filter("size(header) > 0 or size(cells) > 0").withColumn("texts", places).withColumn("columns", F.expr(counted))
+    placed = rows.withColumn("texts", places).withColumn("columns", F.expr(counted))
     columns = placed.select(F.explode("columns").alias("c")).distinct().select("c.*").orderBy("text", "nth").collect()
     names = [c["text"] for c in columns]
     values = F.map_from_arrays("columns", F.expr("transform(columns, (c, i) -> get(cells, i))"))
@@ -418,23 +437,22 @@ def register_wide_export(spark: SparkSession, root: str) -> DataFrame:
     return wide
 
 
-def extend_product_codes(spark: SparkSession, names: DataFrame, folder: str) -> DataFrame:
-    """The code table ``(name, rank, Code_ARP, first_seen)`` in ``folder``, extended by the
-    names that it lacks.
+def extend_product_codes(spark: SparkSession, names: DataFrame, table: str) -> DataFrame:
+    """The code table ``(name, rank, Code_ARP, first_seen)`` called ``table``, extended by the names
+    that it lacks.
 
     ``names`` has name and first_seen. New names get the next numbers in the order in which
     they were first seen, then in binary order; a code once given never changes. Without new
     names nothing is written.
     """
-    last = last_commit(spark, folder)
-    known = spark.read.parquet(last[2]) if last else None
+    known = kept(spark, table)
     new = stored(names if known is None else names.join(known, "name", "left_anti"), "new_names")
     if known is not None and new.isEmpty():
         return known
     given = known.agg(F.max("rank")).first()[0] or 0 if known is not None else 0
     ranked = row_numbers(new, [F.col("first_seen").asc(), F.col("name").asc()]).withColumn("rank", F.col("rank") + F.lit(given))
     ranked = ranked.select("name", "rank", format_code(F.col("rank")).alias("Code_ARP"), "first_seen")
-    return commit_snapshot(spark, folder, "codes", ranked if known is None else known.unionByName(ranked))
+    return keep(ranked if known is None else known.unionByName(ranked), table)
 
 
 def names_first_seen(responses: DataFrame) -> DataFrame:
@@ -443,16 +461,15 @@ def names_first_seen(responses: DataFrame) -> DataFrame:
     return rows.join(responses.select("url", "fetched_at"), "url").groupBy("name").agg(F.min("fetched_at").alias("first_seen"))
 
 
-def stable_product_codes(spark: SparkSession, root: str) -> DataFrame:
+def stable_product_codes(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Product codes kept in a stored table, which later register pages only extend.
 
-    The table lies below the shared folder under a name derived from the input and from this
-    package's code, so the same code over the same pages finds its codes again.
+    ``table`` is its name in the catalog, by default one for the folder ``root``: pages that come in
+    there later find the codes given before.
     """
-    table = f"{root.rstrip('/')}/register_responses.parquet"
-    folder = f"{shared_root(spark)}/curata/stable_product_codes/{input_fingerprint(spark, [table])}-{code_fingerprint()}"
     names = names_first_seen(read_table(spark, root, "register_responses"))
-    return extend_product_codes(spark, names, folder).select("name", "Code_ARP", "first_seen")
+    codes = extend_product_codes(spark, names, table or table_name("stable_product_codes", root.rstrip("/")))
+    return codes.select("name", "Code_ARP", "first_seen")
 
 
 def register_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -476,15 +493,12 @@ def register_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- restartable job
 
 
-def _step(spark: SparkSession, path: str, build, export=None) -> DataFrame:
-    """Runs a step once: a committed step is read back; one without a commit is built again
-    into a new folder and committed, so a restart neither loses nor repeats rows. The export
-    of a step is committed the same way."""
-    table = committed_step(spark, f"{path}/table", build)
-    if export is not None and last_commit(spark, f"{path}/export") is None:
-        target = new_data_path(f"{path}/export", "export")
-        export(table, target)
-        commit(spark, f"{path}/export", "export", target)
+def _step(spark: SparkSession, folder: str, build, export=None) -> DataFrame:
+    """Runs a step once: a finished one is read back, and one that stopped is built again in a
+    new folder, so a restart neither loses nor repeats rows. Its export is written the same way."""
+    table = spark.read.parquet(once(spark, f"{folder}/table", lambda path: build().write.parquet(path)))
+    if export is not None:
+        once(spark, f"{folder}/export", lambda path: export(table, path))
     return table
 
 
@@ -494,21 +508,20 @@ def register_linkage(spark: SparkSession, root: str, job_dir: str, cutoff: float
     The parsed register and the links are persisted before any output is written; each
     output is written once, and a restart skips what is complete.
     """
-    def bom(df, path):
-        write_csv_bom(df, path)
+    def linked() -> DataFrame:
+        pieces, dict_ = build_pieces(products), dictionary(spark, root)
+        return build_cascade(pieces, dict_, kept_links(spark, pieces, dict_, links_table(root, cutoff), cutoff))
+
+    def sorted_by(*order):
+        return lambda df, path: write_csv_bom(df.orderBy(*order), path)
 
     products = _step(spark, f"{job_dir}/products", lambda: build_products(register_rows(spark, root)))
-    cascade = _step(
-        spark, f"{job_dir}/links",
-        lambda: build_cascade(build_pieces(products), dictionary(spark, root), cutoff),
-    )
-    codes = _step(spark, f"{job_dir}/product_codes",
-                  lambda: products.select("Code_ARP", "Libelle_medicament").distinct(), bom)
-    subs = _step(spark, f"{job_dir}/product_substances", lambda: substances_of(cascade),
-                 lambda df, p: bom(df.orderBy("Code_ARP"), p))
-    detail = _step(spark, f"{job_dir}/unmatched_detail", lambda: unmatched_of(cascade), bom)
+    cascade = _step(spark, f"{job_dir}/links", linked)
+    codes = _step(spark, f"{job_dir}/product_codes", lambda: products.select("Code_ARP", "Libelle_medicament").distinct(), write_csv_bom)
+    subs = _step(spark, f"{job_dir}/product_substances", lambda: substances_of(cascade), sorted_by(F.col("Code_ARP").asc_nulls_last()))
+    detail = _step(spark, f"{job_dir}/unmatched_detail", lambda: unmatched_of(cascade), write_csv_bom)
     summary = _step(spark, f"{job_dir}/unmatched_summary", lambda: summary_of(detail),
-                    lambda df, p: bom(df.orderBy(F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"), p))
+                    sorted_by(F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"))
     return {"product_codes": codes, "product_substances": subs, "unmatched_detail": detail, "unmatched_summary": summary}
 
 

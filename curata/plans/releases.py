@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curata.operators.kept_tables import get_property, keep, kept, set_properties, table_name
 from curata.operators.records import (
     ADDED_CODE,
     CODE_RECORD,
@@ -24,13 +25,14 @@ from curata.operators.records import (
     latest_per_key,
     rejected_code_lines,
 )
-from curata.operators.versioned import commit, last_commit, merge_version
-from curata.session import code_fingerprint, input_fingerprint, prepare, read_table, run_dir, shared_root, stored
+from curata.session import prepare, read_table, run_dir, stored
 from curata.sources.files import missing_release_files, read_release_lines, write_csv
 
 log = logging.getLogger(__name__)
 
 FIRST_YEAR, LAST_YEAR = 2014, 2026
+#: Table property with the last release year in a stored catalog.
+LAST_MERGED = "last_merged_year"
 
 
 # ---------------------------------------------------------------- inputs
@@ -417,56 +419,55 @@ def code_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored catalog
 
 
-def merge_release_year(spark: SparkSession, lines: DataFrame, folder: str, year: int) -> DataFrame:
-    """Merges one release year into the stored catalog ``(code, libelle, year)``: every code
-    of that year's records takes its record of greatest ``line_no``, unless a later year's is
-    stored; other codes stay. So years can be merged again, in any order."""
+def merge_release_year(spark: SparkSession, lines: DataFrame, table: str, year: int) -> DataFrame:
+    """Merges one release year into the stored catalog ``(code, libelle, year)`` called ``table``:
+    every code of that year's records takes its record of greatest ``line_no``, unless a later
+    year's is stored; other codes stay. So years can be merged again, in any order.
+
+    A note with the table tells the last year merged."""
     recs = extract_code_records(lines.filter(F.col("year") == year))
-    previous = last_commit(spark, folder)
-    latest = str(max(year, int(previous[1]))) if previous else str(year)
-    if previous is not None and recs.isEmpty():
-        # A year without records changes nothing: record it as merged, keep the data.
-        commit(spark, folder, latest, previous[2])
-        return spark.read.parquet(previous[2])
+    latest = max(year, int(get_property(spark, table, LAST_MERGED) or year))
     changes = latest_per_key(recs, "code", "libelle", "year_order", "line_no", keep_version=True).select(
         "code", "libelle", F.col("year_order").alias("year")
     )
-    if previous is not None:  # a code that a later release holds keeps that release's row
-        newer = spark.read.parquet(previous[2]).filter(F.col("year") > year).select("code")
-        changes = changes.join(newer, "code", "left_anti")
-    return merge_version(spark, folder, latest, changes, ["code"])
+    current = kept(spark, table)
+    if current is None:
+        return keep(changes, table, **{LAST_MERGED: latest})
+    if recs.isEmpty():  # a year without records changes nothing
+        set_properties(spark, table, **{LAST_MERGED: latest})
+        return current
+    changes = stored(changes.join(current.filter(F.col("year") > year), "code", "left_anti"), "changed_codes")
+    merged = current.join(changes, "code", "left_anti").unionByName(changes)
+    return keep(merged, table, **{LAST_MERGED: latest})
 
 
 def upsert_catalog(
-    spark: SparkSession, lines: DataFrame, folder: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+    spark: SparkSession, lines: DataFrame, table: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
     """Merges the release years after the last merged one, in ascending order, into the
-    stored catalog in ``folder`` and returns the stored table.
+    stored catalog ``table`` and returns it.
 
-    Each merge commits a version labelled with its year, so the last commit records the last
-    merged year and a stopped run resumes after it. Merging is idempotent, as a merge
+    A stopped run resumes after its last merged year. Merging is idempotent, as a merge
     replaces rows by key.
     """
-    done = last_commit(spark, folder)
-    start = max(first, int(done[1]) + 1) if done else first
-    for year in range(start, last + 1):
-        merge_release_year(spark, lines, folder, year)
-    final = last_commit(spark, folder)
-    if final is None:
-        return spark.createDataFrame([], "code string, libelle string, year int")
-    return spark.read.parquet(final[2])
+    done = get_property(spark, table, LAST_MERGED)
+    for year in range(max(first, int(done) + 1) if done else first, last + 1):
+        merge_release_year(spark, lines, table, year)
+    return kept(spark, table)
 
 
-def code_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+def code_catalog_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The code catalog kept as a stored table and merged one release year at a time.
 
-    The table lives below the shared folder under a name derived from the input's size and
-    modification time and from this package's code, so a rerun of the same code over the
-    same input resumes instead of starting over.
+    ``table`` is its name in the catalog, by default one for the folder ``root``. Only years after
+    the last merged one are read; merge an earlier release that comes late with
+    :func:`merge_release_year`.
     """
-    table = f"{root.rstrip('/')}/code_release_lines.parquet"
-    folder = f"{shared_root(spark)}/curata/code_catalog_upsert/{input_fingerprint(spark, [table])}-{code_fingerprint()}"
-    return upsert_catalog(spark, read_table(spark, root, "code_release_lines"), folder)
+    name = table or table_name("code_catalog", root.rstrip("/"))
+    lines = read_table(spark, root, "code_release_lines")
+    newest = lines.agg(F.max("year")).first()[0]
+    return upsert_catalog(spark, lines, name, last=max(FIRST_YEAR, min(LAST_YEAR, newest or FIRST_YEAR)))
+
 
 CODE_CATALOG_UPSERT_SQL = LATEST_PER_KEY_SQL.replace("max(year_order) as year_order", "max(year_order) as year")
 

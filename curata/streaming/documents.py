@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from curata.operators.versioned import commit_snapshot
+from curata.operators.kept_tables import keep, table_name
 from curata.plans.documents import build_documents
 from curata.session import run_dir
 from curata.streaming.sources import start, stream_table
@@ -26,10 +26,10 @@ def start_pages(pages: DataFrame, job_dir: str, every: str | None = None) -> Str
 
 
 def documents_table(spark: SparkSession, job_dir: str) -> DataFrame:
-    """Assembles the documents of the pages stored so far in ``job_dir`` and commits them as
-    the current documents table; callable at any time while the stream runs."""
+    """Assembles the documents of the pages stored so far in ``job_dir`` and makes them
+    the job's stored documents; callable at any time while the stream runs."""
     docs = build_documents(spark.read.parquet(f"{job_dir}/pages"))
-    return commit_snapshot(spark, f"{job_dir}/documents", "documents", docs)
+    return keep(docs, table_name("streamed_documents", job_dir))
 
 
 def collect_pages(pages: DataFrame, job_dir: str) -> DataFrame:

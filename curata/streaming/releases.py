@@ -13,13 +13,11 @@ appended through Spark's exactly-once file sink.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curata.operators.versioned import commit_snapshot, exists
+from curata.operators.kept_tables import keep, table_name
 from curata.operators.records import decode_lines, extract_code_records, extract_delete_records
 from curata.plans.releases import FIRST_YEAR, LAST_YEAR, build_code_catalog, release_lines
 from curata.session import run_dir
@@ -51,22 +49,22 @@ def start_catalog(lines: DataFrame, job_dir: str, every: str | None = None) -> S
     """Starts maintaining the catalog state of the ``lines (line_no, year, line)`` stream in
     ``job_dir``; each micro-batch appends the codes it changed to the change log."""
     log = f"{job_dir}/changes"
+    lines.sparkSession.createDataFrame([], CHANGE_SCHEMA).write.mode("append").parquet(log)  # there before any change
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch writes its rows again under a new name; compaction takes
-        # the maximum per code, so the repeat changes nothing.
-        batch.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        # A replayed micro-batch appends its rows again; compaction takes the maximum per code,
+        # so the repeat changes nothing.
+        batch.write.mode("append").parquet(log)
 
     writer = latest_records(lines).writeStream.outputMode("update").foreachBatch(append_changes)
     return start(writer, f"{job_dir}/checkpoint", every)
 
 
 def catalog_table(spark: SparkSession, job_dir: str) -> DataFrame:
-    """Compacts the change log of ``job_dir`` into the catalog ``code, libelle, year`` and
-    commits it as the current catalog; callable at any time while the stream runs."""
-    log = f"{job_dir}/changes"
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(log) if exists(spark, log) else spark.createDataFrame([], CHANGE_SCHEMA)
-    return commit_snapshot(spark, f"{job_dir}/catalog", "catalog", compact_changes(changes))
+    """Compacts the change log of ``job_dir`` into the catalog ``code, libelle, year`` and makes it
+    the job's stored catalog; callable at any time while the stream runs."""
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{job_dir}/changes")
+    return keep(compact_changes(changes), table_name("streamed_catalog", job_dir))
 
 
 def maintain_catalog(lines: DataFrame, job_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 the normaliser against unicodedata, the dictionary against a plain Python reduction."""
 
 import difflib
+import random
 import unicodedata
 
 import pandas as pd
@@ -11,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curata.functions.text import normalize_text
-from curata.operators.linkage import canonical_dictionary, fuzzy_best_match, link_values
+from curata.operators.kept_tables import kept
+from curata.operators.linkage import candidate_pairs, canonical_dictionary, fuzzy_best_match, link_keys, link_values
 from curata.plans import register
+from tests.helpers import multiset
 
 
 def py_normalize(s):
@@ -154,3 +157,41 @@ def test_salted_hot_tokens_give_the_same_matches(spark):
     salted = fuzzy_best_match(q, k, "q", "k", task_rows=1).collect()
     got = {r["q"]: (r["matched_key"], round(r["score"], 9)) for r in salted}
     assert got == brute_best(queries, keys)
+
+
+@settings(max_examples=8, deadline=None)
+@given(*[st.lists(st.text(alphabet="AB", min_size=4, max_size=14), min_size=1, max_size=12)] * 2)
+def test_fuzzy_join_with_repeated_bigrams(spark, queries, keys):
+    q, k = (spark.createDataFrame([(x,) for x in side], f"{c} string") for side, c in ((queries, "q"), (keys, "k")))
+    got = {r["q"]: (r["matched_key"], round(r["score"], 9)) for r in fuzzy_best_match(q, k, "q", "k").collect()}
+    assert got == brute_best(set(queries), set(keys))
+
+
+def test_few_pairs_are_compared(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    keys = register.dictionary(spark, folder).select("libelle_norm")
+    texts = register.ingredient_norms(spark, folder).join(keys, F.col("Substance_norm") == F.col("libelle_norm"), "left_anti")
+    met = candidate_pairs(texts, keys, "Substance_norm", "libelle_norm").select("_q", "_k").distinct().count()
+    assert met < 0.03 * texts.count() * keys.count()
+
+
+def test_kept_links_equal_a_full_run(spark, monkeypatch):
+    # made-up ingredient texts and dictionary keys that come and go
+    rng = random.Random(2)
+    names = ["".join(rng.choices("ABCD", k=rng.randint(5, 9))) for _ in range(60)]
+    texts, keys = set(names[:30]), set(names[20:45])
+    compared = []
+    monkeypatch.setattr(register, "link_keys", lambda *a: compared.append("all") or link_keys(*a))
+    for change in range(6):
+        t = spark.createDataFrame([(x,) for x in sorted(texts)], "Substance_norm string")
+        d = spark.createDataFrame([(x, change, x.lower()) for x in sorted(keys)], "libelle_norm string, code_substance long, libelle_substance string")
+        got = register.kept_links(spark, t, d, "links_that_are_kept")
+        assert multiset(got.collect()) == multiset(link_keys(t, d, "Substance_norm", "libelle_norm").collect())
+        assert {r[0] for r in kept(spark, "links_that_are_kept_keys").collect()} == keys
+        if change == 0:  # nothing changes
+            continue
+        if change % 2:
+            keys = keys - set(rng.sample(sorted(keys), 4)) | set(rng.sample(names, 4))
+        if change > 2:
+            texts = texts - set(rng.sample(sorted(texts), 5)) | set(rng.sample(names, 9))
+    assert compared == ["all"]

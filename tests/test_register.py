@@ -3,6 +3,9 @@ composition table, and compared with the Spark jobs: surrogate codes, labels, th
 and the unmatched reports."""
 
 import difflib
+import glob
+import os
+import shutil
 from collections import Counter
 
 import pandas as pd
@@ -124,11 +127,10 @@ def test_restartable_linkage_resumes_without_duplicates(spark, data_dir, tmp_pat
     job = str(tmp_path / "linkage")
     first = register.register_linkage(spark, folder, job)
     want = {k: multiset(v.collect()) for k, v in first.items()}
-    # a stop after the links were persisted: the later steps never committed
-    import shutil
-
+    # a stop after the links were persisted: the later steps never ended
     shutil.rmtree(f"{job}/unmatched_summary")
-    shutil.rmtree(f"{job}/product_substances/export/_commits")
+    for mark in glob.glob(f"{job}/product_substances/export/*/_SUCCESS"):
+        os.remove(mark)
     again = register.register_linkage(spark, folder, job)
     assert {k: multiset(v.collect()) for k, v in again.items()} == want
     assert want["unmatched_summary"] == multiset(register.unmatched_summary(spark, folder).collect())

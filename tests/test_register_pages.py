@@ -68,16 +68,15 @@ def test_wide_export(spark, folder):
     assert text.startswith("﻿url,row_idx,,DCI,Labo,Nom,Nom,Titre,nom\n") and len(text.splitlines()) == 7
 
 
-def test_codes_stay_when_pages_are_added(spark, folder, tmp_path):
-    responses = spark.read.parquet(f"{folder}/register_responses.parquet")
-    table = f"{tmp_path}/codes"
-    first = register.extend_product_codes(spark, register.names_first_seen(responses), table).collect()
+def test_codes_stay_when_pages_are_added(spark, folder):
+    first = register.stable_product_codes(spark, folder).collect()
     codes = {r["name"]: r["Code_ARP"] for r in first}
     assert codes == {"Alpha": "ARP000001", "Beta": "ARP000002", "Zeta": "ARP000003", "q": "ARP000004"}
-    again = register.extend_product_codes(spark, register.names_first_seen(responses), table).collect()
+    again = register.stable_product_codes(spark, folder).collect()
     assert sorted(again) == sorted(first)
     later = spark.createDataFrame([("z", 200, "text/html", page(["Nom", "DCI"], ["Aaa", ""], ["Beta", ""]), None, DAY[8])], RESPONSES)
-    more = register.extend_product_codes(spark, register.names_first_seen(responses.union(later)), table).collect()
+    later.write.mode("append").parquet(f"{folder}/register_responses.parquet")
+    more = register.stable_product_codes(spark, folder).collect()
     assert {r["name"]: r["Code_ARP"] for r in more} == codes | {"Aaa": "ARP000005"}
 
 

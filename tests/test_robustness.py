@@ -5,10 +5,10 @@ import subprocess
 import sys
 import zipfile
 
+from curata.operators.kept_tables import get_property
 from curata.operators.language import detect_language, fit_language_model
-from curata.operators.versioned import last_commit
 from curata.plans import releases
-from curata.session import package_files, run_dir
+from curata.session import package_files
 from curata.sources.html import delimited_records, list_items, parse_html
 from curata.sources.web import http_get
 
@@ -26,10 +26,9 @@ def test_every_release_year_is_read(spark, tmp_path):
 def test_years_can_be_merged_again_in_any_order(spark):
     rows = [(k, year, line("0010000", f"label {year}")) for k, year in enumerate((2014, 2015, 2016))]
     lines = spark.createDataFrame(rows, "line_no long, year int, line string")
-    folder = run_dir(spark, "merge")
     for year in (2014, 2015, 2016, 2014, 2015, 2016, 2015):
-        table = releases.merge_release_year(spark, lines, folder, year).collect()
-    assert [r["year"] for r in table] == [2016] and last_commit(spark, folder)[1] == "2016"
+        table = releases.merge_release_year(spark, lines, "merged_in_any_order", year).collect()
+    assert [r["year"] for r in table] == [2016] and get_property(spark, "merged_in_any_order", releases.LAST_MERGED) == "2016"
 
 
 def test_one_language_is_enough(spark):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from curata.operators.kept_tables import table_name
 from curata.operators.records import extract_code_records, latest_per_key
 from curata.plans import releases
 from curata.plans.documents import build_documents, distinct_pages
@@ -90,19 +91,32 @@ def test_pages_stream_restart(spark, release_tables, tmp_path):
     assert multiset(final.collect()) == multiset(want.collect())
 
 
-def test_catalog_upsert_resumes_and_is_idempotent(spark, data_dir, tmp_path):
+def test_catalog_upsert_resumes_and_is_idempotent(spark, data_dir):
     src = f"{data_dir}/sf0.01"
     lines = spark.read.parquet(f"{src}/code_release_lines.parquet")
-    folder = str(tmp_path / "catalog")
-    partial = releases.upsert_catalog(spark, lines, folder, last=2019)
+    table = "resumed_catalog"
+    partial = releases.upsert_catalog(spark, lines, table, last=2019)
     assert partial.agg(F.max("year")).first()[0] == 2019
-    final = releases.upsert_catalog(spark, lines, folder)
+    final = releases.upsert_catalog(spark, lines, table)
     want = latest_per_key(extract_code_records(releases.release_lines(spark, src)), "code", "libelle", "year_order",
                           "line_no", keep_version=True)
     assert multiset(final.collect()) == multiset(want.collect())
-    twice = releases.merge_release_year(spark, lines, folder, 2026)
+    twice = releases.merge_release_year(spark, lines, table, 2026)
     assert multiset(twice.collect()) == multiset(final.collect())
-    assert multiset(releases.upsert_catalog(spark, lines, folder).collect()) == multiset(final.collect())
+    assert multiset(releases.upsert_catalog(spark, lines, table).collect()) == multiset(final.collect())
+
+
+def test_a_new_release_year_extends_the_stored_catalog(spark, tmp_path):
+    def release(year, label):  # a made-up release line
+        row = (year, year, f"00001 0010000 1 {label:<60} {label}")
+        spark.createDataFrame([row], "line_no long, year int, line string").write.mode("append").parquet(str(tmp_path / "code_release_lines.parquet"))
+
+    release(2014, "first")
+    assert [r["libelle"] for r in releases.code_catalog_upsert(spark, str(tmp_path)).collect()] == ["first"]
+    spark.sql(f"insert into {table_name('code_catalog', str(tmp_path))} values ('0020000', 'kept', 2014)")
+    release(2016, "second")
+    got = {r["code"]: (r["libelle"], r["year"]) for r in releases.code_catalog_upsert(spark, str(tmp_path)).collect()}
+    assert got == {"0010000": ("second", 2016), "0020000": ("kept", 2014)}
 
 
 def test_continuous_catalog_picks_up_new_files(spark, release_tables, tmp_path):
