@@ -31,19 +31,30 @@ DELETE_RECORD = rf"(?Us)\bDelete\b(.*?)([A-Z0-9]{{7}}){WS}*$"
 ADDED_CODE = rf"(?Us)\b(?:Add|Revise to)\b.*?([A-Z0-9]{{7}}){WS}*$"
 
 
+#: Stands between captured fields: a code point that Unicode keeps out of texts, for uses like this.
+FIELD_MARK = "\ufdd0"
+
+
+def captured(text: Column, pattern: str, groups: int) -> Column:
+    """An array with the captured ``groups`` of the line ``text``, or an empty one where ``pattern``, which
+    reaches to the line's end, doesn't match. The line is matched once; explode the array to keep it so."""
+    marked = F.regexp_replace(text, pattern, "".join(f"{FIELD_MARK}${n}" for n in range(1, groups + 1)))
+    return F.filter(F.array(F.split(marked, FIELD_MARK)), lambda fields: F.size(fields) == groups + 1)
+
+
 def extract_code_records(
     lines: DataFrame, line: str = "line", year: str = "year", line_no: str = "line_no"
 ) -> DataFrame:
     """Parse code-order release lines into ``line_no, year_order, code, libelle,
     libelle_court, libelle_long``. Lines that are not records give no row; repeats stay."""
-    text = F.col(line)
-    recs = lines.filter(text.rlike(CODE_RECORD))
-    short = strip_text(F.regexp_extract(text, CODE_RECORD, 2))
-    long_ = strip_text(F.regexp_extract(text, CODE_RECORD, 3))
+    fields = F.explode(captured(F.col(line), CODE_RECORD, 3)).alias("_f")
+    recs = lines.select(F.col(line_no).alias("line_no"), F.col(year).cast("int").alias("year_order"), fields)
+    recs = recs.select("line_no", "year_order", F.col("_f")[1].alias("code"), F.col("_f")[2].alias("_short"), F.col("_f")[3].alias("_long"))
+    short, long_ = strip_text(F.col("_short")), strip_text(F.col("_long"))
     return recs.select(
-        F.col(line_no).alias("line_no"),
-        F.col(year).cast("int").alias("year_order"),
-        F.regexp_extract(text, CODE_RECORD, 1).alias("code"),
+        "line_no",
+        "year_order",
+        "code",
         prefer_label(long_, short).alias("libelle"),
         short.alias("libelle_court"),
         long_.alias("libelle_long"),
@@ -71,14 +82,11 @@ def extract_delete_records(
 
     The cheap ``contains`` test runs before the regular expression.
     """
-    text = F.col(line)
-    recs = lines.filter(text.contains("Delete") & text.rlike(DELETE_RECORD))
-    return recs.select(
-        F.col(line_no).alias("line_no"),
-        F.col(year).cast("int").alias("annee_suppression"),
-        F.regexp_extract(text, DELETE_RECORD, 2).alias("code"),
-        strip_text(F.regexp_extract(text, DELETE_RECORD, 1)).alias("desc_addenda"),
+    fields = F.explode(captured(F.col(line), DELETE_RECORD, 2)).alias("_f")
+    recs = lines.filter(F.col(line).contains("Delete")).select(
+        F.col(line_no).alias("line_no"), F.col(year).cast("int").alias("annee_suppression"), fields
     )
+    return recs.select("line_no", "annee_suppression", F.col("_f")[2].alias("code"), strip_text(F.col("_f")[1]).alias("desc_addenda"))
 
 
 # Hex pairs of one complete UTF-8 sequence (RFC 3629: no overlong forms, no surrogates, at

@@ -1,7 +1,8 @@
 """Physical plans: no Python in the release jobs, no Cartesian product in the similarity
 join, filters and column pruning reaching the Parquet scans."""
 
-from curata.operators.linkage import fuzzy_best_match
+from curata.operators.records import extract_code_records
+from curata.operators.linkage import fuzzy_best_match, link_keys
 from curata.plans import composition, register, releases
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF")
@@ -75,7 +76,9 @@ def test_joins_on_frequent_values_can_be_split(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         rows = register.build_pieces(register.build_products(register.register_rows(spark, folder)))
-        plans = [releases.enrich_left_job(spark, folder), register.build_cascade(rows, register.dictionary(spark, folder))]
+        entries = register.dictionary(spark, folder)
+        links = link_keys(rows, entries, "Substance_norm", "libelle_norm")
+        plans = [releases.enrich_left_job(spark, folder), register.build_cascade(rows, entries, links)]
         for df in plans:
             lines = plan_of(df).splitlines()
             at = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
@@ -83,3 +86,9 @@ def test_joins_on_frequent_values_can_be_split(spark, data_dir):
             assert len(sorts) == 2 and all("Exchange hashpartitioning" in lines[i + 1] for i in sorts), "\n".join(lines)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_release_lines_are_matched_once(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/code_release_lines.parquet")
+    plan = extract_code_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("A-Z0-9]{7}") == 1
