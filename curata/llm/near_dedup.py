@@ -11,8 +11,11 @@ a probability of 5e-8.
 Copies with the same set are one node of the graph. In a band that many documents share, each
 is first compared with the most typical one only. That joins most of them, and what is left to
 compare are documents of different components which could still be similar, given how many of
-their shingles no other candidate has. So no link between components is lost, and a family of
-thousands of near copies never becomes all its pairs.
+their shingles no other candidate has. In a crowded band these are compared by what sets them
+apart from the typical one: for sets a, b and c, a and b differ in exactly those elements in which
+one of them, but not both, differs from c. These short lists give the similarity itself, so a family
+of thousands of near copies becomes its links, never all its pairs, and no link between components
+is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ from curata.session import read_table
 REGISTERS, BANDS, MANTISSA = 128, 32, 10
 #: Standard deviations by which an estimated similarity may lie below the threshold.
 MARGIN = 4.5
+#: From this number of open documents on, a band's documents are compared by their differences.
+CROWD = 16
+#: Open documents of a band that one task compares with all others of the band.
+TASK_ROWS = 500
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -159,6 +166,37 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "s_a", "s_b").mapInArrow(run, "a long, b long")
 
 
+def differences(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Each pair of ``pairs`` (node, centre) with the shingles that only one of the two sets has."""
+    sides = [full.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in ("node", "centre")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [np.setxor1d(x.values.to_numpy(), y.values.to_numpy(), True) for x, y in zip(batch["s_node"], batch["s_centre"], strict=True)]
+            yield pa.record_batch([batch["node"], batch["centre"], pa.array(apart, pa.list_(pa.int64()))], ["node", "centre", "apart"])
+
+    joined = pairs.join(sides[0], "node").join(sides[1], "centre")
+    return joined.select("node", "centre", "s_node", "s_centre").mapInArrow(run, "node long, centre long, apart array<long>")
+
+
+def crowded_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs (a, b) of different components among the members of each band.
+
+    ``members`` has band, centre, crowd, node, component and n. Sets of n_a and n_b shingles that differ in
+    d have a similarity of (n_a + n_b - d) / (n_a + n_b + d).
+    """
+    apart = stored(differences(members.select("node", "centre").distinct(), full), "differences")
+    members = members.join(apart, ["node", "centre"]).withColumn("tasks", F.ceil(F.col("crowd") / TASK_ROWS))
+    sides = []
+    for x, salt in (("a", F.pmod(F.xxhash64("node"), F.col("tasks"))), ("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))):
+        sides.append(members.select("band", salt.alias("salt"), *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "apart"))))
+    most = f"{100 - percent} * (n_a + n_b)"
+    return sides[0].join(sides[1], ["band", "salt"]).filter(
+        f"node_a > node_b and component_a <> component_b and {100 + percent} * abs(size(apart_a) - size(apart_b)) <= {most} "
+        f"and {100 + percent} * (size(apart_a) + size(apart_b) - 2 * size(array_intersect(apart_a, apart_b))) <= {most}"
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def _possible(percent: int) -> str:
     """Whether sets of n_a and n_b shingles, of which at most c_a and c_b are in both, can be similar."""
     return f"(100 + {percent}) * least(c_a, c_b) >= {percent} * (n_a + n_b)"
@@ -178,7 +216,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words:
     company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
     ranked = stored(shared.join(company, "node"), "ranked_bands")
     centres = ranked.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("centre"), F.count("*").alias("crowd"))
-    stars = join_groups(ranked.select("band", "node"), stored(centres, "centres"), "band", "crowd")
+    centres = stored(centres, "centres")
+    stars = join_groups(ranked.select("band", "node"), centres, "band", "crowd")
     stars = stars.filter("node <> centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
     candidates = stored(likely(stored(stars.distinct(), "stars"), sets, percent), "likely_stars")
 
@@ -193,22 +232,26 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, shingle_words:
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("crowd"))
     mixed = stored(mixed.filter("low < high").select("band", "crowd"), "mixed_bands")
-    open_bands = stored(join_groups(placed, mixed, "band", "crowd").drop("crowd"), "open_bands")
+    open_bands = stored(join_groups(placed, mixed, "band", "crowd"), "open_bands")
     left = open_bands.select("node").distinct()
     single = full.join(left, "node", "left_semi").select("node", F.explode("shingles").alias("s"))
     single = single.groupBy("s").agg(F.count("*").alias("c"), F.min("node").alias("node")).filter("c = 1")
     single = single.groupBy("node").agg(F.count("*").alias("own"))
     able = sets.select("node", "n").join(left, "node", "left_semi").join(single, "node", "left")
     able = able.select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("c")).filter(f"100 * c >= {percent} * n")
+    able = stored(able, "open_nodes")
+    crowded = open_bands.filter(F.col("crowd") >= CROWD).join(able.select("node", "n"), "node").join(centres.select("band", "centre"), "band")
+    crowded = stored(crowded_links(crowded, full, percent).distinct(), "links")
+
     # each band of a node comes with the smaller ones, so that a pair is made in its first common band only
-    ordered = open_bands.join(able, "node").groupBy("node", "component", "n", "c").agg(F.array_sort(F.collect_list("band")).alias("all"))
+    ordered = open_bands.filter(F.col("crowd") < CROWD).join(able, "node").groupBy("node", "component", "n", "c").agg(F.array_sort(F.collect_list("band")).alias("all"))
     ordered = ordered.select("node", "component", "n", "c", "all", F.posexplode("all").alias("at", "band"))
     ordered = stored(ordered.select("node", "component", "n", "c", "band", F.slice("all", 1, F.col("at")).alias("before")), "ordered_bands")
     a, b = (ordered.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "c", "before"))) for x in "ab")
     rest = a.join(b, "band").filter(f"node_a > node_b and component_a <> component_b and {_possible(percent)} and not arrays_overlap(before_a, before_b)")
     rest = stored(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "other_pairs")
     more = confirmed(stored(likely(rest, sets, percent), "likely_pairs"), full, percent)
-    return links.union(stored(more, "links"))
+    return links.union(crowded).union(stored(more, "links"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
