@@ -162,7 +162,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     blocks = stored(repeated_blocks(keyed, min_words), "repeated_blocks").select(F.col("id").alias("_id"), F.col("blocks").alias("_blocks"))
     lines = F.split(text_col, "\n", -1)
     rest = F.filter(lines, lambda _, i: ~F.exists("_blocks", lambda b: i.between(b["first"], b["last"])))
-    cut = docs.join(blocks, F.col(id_col) == F.col("_id"), "left").withColumn("_rest", F.when(F.col("_blocks").isNotNull(), rest))
+    # a merge join at every size: the table of blocks grows with the corpus, so it isn't broadcast while small
+    cut = docs.join(blocks.hint("merge"), F.col(id_col) == F.col("_id"), "left").withColumn("_rest", F.when(F.col("_blocks").isNotNull(), rest))
     removed = F.when(F.col("_rest").isNull(), 0).otherwise(F.size(lines) - F.size("_rest"))
     text = F.when(F.col("_rest").isNull(), F.col(text_col)).otherwise(F.array_join("_rest", "\n"))
     return cut.select(*(text.alias(c) if c == text_col else c for c in docs.columns), removed.alias("removed_lines"))
