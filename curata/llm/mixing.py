@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curata.llm.common import join_groups, keep_rows, stored
+from curata.llm.common import join_groups, stored
 from curata.llm.words import text_bytes, word_hashes
 from curata.session import read_table
 
@@ -90,21 +90,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             return table.drop("before", *(f"target_{m}" for m in targets))
 
 
-def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0, whole: float = WHOLE) -> DataFrame:
-    """Which documents a mixture with tempered source, language and topic shares takes.
+def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0, whole: float = WHOLE, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Which documents a mixture with target shares of source, language and topic takes.
+
+    ``targets`` may name a table for a margin, with its column and ``target``, shares that sum to 1;
+    values that it lacks are left out. Other margins get their natural shares to ``power``.
 
     Returns one row per row of ``docs`` (doc_id, text, source, lang): doc_id, source, lang,
     topic, tokens, ``probability``, ``sampled`` and ``weight``. Cells that are scarce for their
     target, with a share ``whole`` of the tokens, are taken whole and the others in proportion;
     ``weight`` (1 or more) is what a scarce cell still lacks, so tokens times weight of the sampled
-    documents meet the targets. With ``whole`` at 0 only the scarcest cell is taken whole, every
-    weight is 1 and the tokens alone meet the targets.
+    documents meet the targets.
     Documents without words carry no weight and have the probability 0; a null id counts as a
     value; repeated rows share one decision; an empty table gives an empty result.
     """
     rows = stored(with_topics(docs), "topics")
     cells = stored(rows.filter("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("size")), "cell_tokens")
-    fitted = rake(cells, {m: tempered(cells, m, power) for m in MARGINS}).withColumn("rate", F.col("weight") / F.col("tokens"))
+    fitted = rake(cells, {m: (targets or {}).get(m) or tempered(cells, m, power) for m in MARGINS}).withColumn("rate", F.col("weight") / F.col("tokens"))
     full = fitted.agg(F.percentile("rate", F.lit(1 - whole), F.col("tokens"))).first()[0] or 1.0
     rate = F.col("rate") / full
     chance = F.least(F.lit(1.0), rate)
@@ -116,9 +118,27 @@ def mix(docs: DataFrame, power: float = TEMPER, seed: int = 0, whole: float = WH
     return rows.select("doc_id", *MARGINS, "tokens", "probability", (place < F.col("probability")).alias("sampled"), "weight")
 
 
-def mixed(docs: DataFrame, power: float = TEMPER) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes; their tokens meet the targets without weights."""
-    return keep_rows(docs, stored(mix(docs, power, whole=0.0).select("doc_id", F.col("sampled").alias("kept")), "mixture_decisions"))
+def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = TEMPER, weight: str = "weight") -> DataFrame:
+    """The rows of ``docs`` that the mixture takes, with the number of times to use each in ``weight``.
+
+    Tokens times weight meet the targets. The weight is 1 where a cell has enough text, so a scarce
+    cell never makes the others shrink. Repeated rows and rows without an id are taken like others.
+    """
+    taken = mix(docs, power, targets=targets).filter("sampled").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("weight").alias("_weight"))
+    rows = docs.join(stored(taken, "mixture_decisions"), F.col("doc_id").cast("long").eqNullSafe(F.col("_taken")))
+    return rows.select(*[F.col(c) for c in docs.columns if c != weight], F.col("_weight").alias(weight))
+
+
+def mixed_copies(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = TEMPER) -> DataFrame:
+    """The mixture as plain rows with the columns of ``docs``: each as often as its weight says.
+
+    The part of a weight beyond a whole number adds a row for that share of the documents, chosen by
+    a hash of the id. So the tokens of the rows meet the targets by themselves.
+    """
+    rows = mixed(docs, targets, power, "_times")
+    place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)
+    copies = F.sequence(F.lit(1).cast("long"), F.floor(F.col("_times") + place).cast("long"))
+    return rows.withColumn("_copy", F.explode(copies)).select(docs.columns)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

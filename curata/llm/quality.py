@@ -163,5 +163,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``threshold`` or more."""
-    return score(docs, model).filter(F.col("score") >= threshold).select(docs.columns)
+    """The rows of ``docs`` whose text scores ``threshold`` or more; a column ``score`` stays as it is."""
+    good = score(docs.withColumnRenamed("score", "_own_score"), model).filter(F.col("score") >= threshold)
+    return good.drop("score").withColumnRenamed("_own_score", "score").select(docs.columns)

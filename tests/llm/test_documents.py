@@ -90,6 +90,30 @@ def test_near_copies(spark, odd, none):
     assert sorted(r["doc_id"] for r in near_dedup.without_near_copies(odd).collect()) == [0, 2, 3, 4, 5, 6, 7, 9]
 
 
+@pytest.mark.parametrize("crowd", [2, 16])
+def test_a_large_family_of_near_copies(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    monkeypatch.setattr(near_dedup, "TASK_ROWS", 50)
+    rng = random.Random(11)
+    base, texts = [f"b{k}" for k in range(200)], []
+    for i in range(1100):  # variants of one text, many of them less similar to it than to each other
+        edited = (base if i < 20 else texts[rng.randrange(len(texts))].split())[:]
+        for _ in range(rng.randint(1, 5)):
+            edited[rng.randrange(200)] = f"e{rng.randrange(30)}"
+        texts.append(" ".join(edited))
+    sets = [{hash(tuple(w[k : k + 5])) for k in range(196)} for w in (t.split() for t in texts)]
+    root = list(range(1100))
+    for a in range(1100):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both) and root[a] != root[b]:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert len(set(root)) > 10
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 85)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(root))
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(1)
     both, x, y = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)) for n in (8000, 1000, 1000))
@@ -164,12 +188,32 @@ def test_mixed_rows_meet_the_targets_without_weights(spark):
     sources = ["hot"] * 80 + ["middle"] * 19 + ["rare"]
     rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=50)), "en", sources[i % 100]) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    taken = mixing.mixed(docs).toPandas().source.value_counts(normalize=True)  # all texts have 50 words
+    taken = mixing.mixed_copies(docs).toPandas().source.value_counts(normalize=True)  # all texts have 50 words
     want = {s: (sources.count(s) / 100) ** mixing.TEMPER for s in set(sources)}
     for source, target in want.items():
         assert taken[source] == pytest.approx(target / sum(want.values()), rel=0.15)
 
 
+def test_a_tiny_source_does_not_shrink_the_mixture(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=50)), "en", "big") for i in range(4000)]
+    tiny = [(9001, "a b c", "en", "new"), (None, "b c d", "en", "new")]
+    schema = "doc_id long, text string, lang string, weight string"
+    docs, more = (spark.createDataFrame(r, schema).withColumnRenamed("weight", "source") for r in (rows, rows + tiny))
+    before, after = mixing.mixed(docs), mixing.mixed(more)
+    assert abs(after.count() / before.count() - 1) < 0.01 and after.filter("source = 'new'").count() == 2
+    assert after.columns == [*docs.columns, "weight"] and mixing.mixed_copies(more).columns == docs.columns
+    got = mixing.mix(more, targets={"source": spark.createDataFrame([("big", 0.9), ("new", 0.1)], "source string, target double")}).toPandas()
+    share = (got.tokens * got.weight)[got.sampled].groupby(got.source).sum()
+    assert share["new"] / share.sum() == pytest.approx(0.1, rel=0.05)
+
+
+def test_good_documents_keep_their_own_score(spark):
+    docs = spark.createDataFrame([(1, "some text", 7)], "doc_id long, text string, score int")
+    model = quality.QualityModel(b"", b"", None, None, None, 0.9)
+    assert [tuple(r) for r in quality.good_documents(docs, model).collect()] == [(1, "some text", 7)]
+
+
 def test_raking_goes_on_while_shares_come_nearer_slowly(spark):
     tokens = {("a", "en"): 99_980, ("a", "fr"): 20, ("b", "en"): 20, ("b", "fr"): 99_980, ("c", "en"): 99_980, ("c", "fr"): 20}
     cells = spark.createDataFrame([(*cell, n) for cell, n in tokens.items()], "source string, lang string, tokens long")
