@@ -8,6 +8,7 @@ the composition file that provides the dictionary.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from curata.operators.tables import (
 from curata.session import code_fingerprint, cut_lineage, input_fingerprint, read_table, run_dir, shared_root, spread, stored
 from curata.sources.files import write_csv_bom, write_rows
 from curata.sources.html import chosen_table_headers, delimited_payloads, html_tables, payload_tables
+from curata.sources.web import Request, refresh
 
 log = logging.getLogger(__name__)
 
@@ -419,9 +421,9 @@ def register_wide_export(spark: SparkSession, root: str) -> DataFrame:
     the column names pass through the driver.
     """
     rows = stored(payload_tables(register_pages(spark, root), headers=True), "register_tables")
-    places = F.expr("transform(sequence(1, greatest(size(header), coalesce(size(cells), 0), 1)), i -> coalesce(get(header, i - 1), ''))")
+    places = F.expr("transform(slice(sequence(0, wide), 2, wide), i -> coalesce(get(header, i - 1), ''))")
     counted = "transform(texts, (t, i) -> struct(t as text, size(filter(slice(texts, 1, i + 1), u -> u = t)) as nth))"
-    placed = rows.withColumn("texts", places).withColumn("columns", F.expr(counted))
+    placed = rows.withColumn("wide", F.expr("greatest(size(header), coalesce(size(cells), 0))")).withColumn("texts", places).withColumn("columns", F.expr(counted))
     columns = placed.select(F.explode("columns").alias("c")).distinct().select("c.*").orderBy("text", "nth").collect()
     names = [c["text"] for c in columns]
     values = F.map_from_arrays("columns", F.expr("transform(columns, (c, i) -> get(cells, i))"))
@@ -490,6 +492,54 @@ def register_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return sides.filter("added or not kept").select("name", F.col("dci").alias("DCI_brute"), F.when(F.col("added"), "added").otherwise("removed").alias("change"))
 
 
+# ---------------------------------------------------------------- straight from the web
+
+
+FROM_WEB_COLUMNS = [
+    "output", "Code_ARP", "Libelle_medicament", "Code_substance", "Libelle_substance",
+    "DCI_brute", "Substance_texte", "Substance_norm", "Nb_medicaments",
+]
+
+
+def register_from_web(spark: SparkSession, urls: DataFrame, request: Request, components: DataFrame, links: str, attempts: int = 3) -> DataFrame:
+    """Fetches the register pages ``urls (url)`` and links their products to the substances of
+    ``components``, in one run.
+
+    Pages are requested through ``request``, over HTTP with :func:`curata.sources.web.over_http`,
+    ``attempts`` times at most, and stored before anything reads them. Addresses without a status 200
+    are logged and listed beside the pages; if no address gave one, the job fails. ``links`` names the
+    table of links that runs share. Each of the four outputs - products, substances, unmatched_detail
+    and unmatched_summary - is exported with a byte-order mark; they are returned as one table, told
+    apart by ``output``.
+    """
+    none = spark.createDataFrame([], "source string, url string, status int, content_type string, body string, error string, fetched_at timestamp")
+    wanted = urls.select(F.lit("register").alias("source"), "url").distinct()
+    now = datetime.datetime.now(datetime.timezone.utc)
+    pages = stored(refresh(none, wanted, request, now, attempts=attempts), "register_web_pages")
+    missing = stored(pages.filter("not refreshed").select("url", "requests"), "register_web_failures")
+    if pages.filter("refreshed").isEmpty():
+        raise RuntimeError("no address of the register answered with status 200")
+    log.warning("register addresses without a page: %d", missing.count())
+
+    products = stored(build_products(cut_lineage(payload_tables(routed(pages), spans=True))), "register_web_products")
+    pieces = build_pieces(products)
+    entries = cut_lineage(canonical_dictionary(spread(components.select("code_substance", "libelle_substance"))))
+    cascade = stored(build_cascade(pieces, entries, kept_links(spark, pieces, entries, links)), "register_web_links")
+    detail = unmatched_of(cascade)
+    by_code = [F.col("Code_ARP").asc_nulls_last()]
+    outputs = {
+        "products": (products.select("Code_ARP", "Libelle_medicament").distinct(), by_code),
+        "substances": (substances_of(cascade), by_code),
+        "unmatched_detail": (detail, by_code),
+        "unmatched_summary": (summary_of(detail), [F.col("Nb_medicaments").desc(), "Substance_norm", "Substance_texte"]),
+    }
+    union = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'Nb_medicaments' else 'string'}" for c in FROM_WEB_COLUMNS))
+    for name, (rows, order) in outputs.items():
+        table = _stored(spark, rows, f"register_web_{name}", sort=order)
+        union = union.unionByName(table.withColumn("output", F.lit(name)), allowMissingColumns=True)
+    return union
+
+
 # ---------------------------------------------------------------- restartable job
 
 

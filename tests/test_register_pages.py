@@ -141,3 +141,33 @@ def test_fuzzy_links_and_their_rivals(spark, data_dir):
         rival = max((s for s in scores if s[0] >= 0.8 and codes[s[1]] != codes[key]), default=(None, None))
         want = (key, score, rival[1], rival[0], len(products[norm] - {None}))
         assert (row["matched_key"], row["score"], row["runner_up"], row["runner_up_score"], row["Nb_medicaments"]) == want
+
+
+def test_register_straight_from_the_web(spark):
+    # made-up pages, answers and substances
+    first = page(["Nom", "DCI"], ["Alpha", "PARACETAMOL/Zzz"], ["Beta", "paracetamoll"])
+    spanned = "<table><tr><th>Nom<th>Conditionnement<th>DCI</tr><tr><td rowspan=2>Gamma<td>1<td rowspan=2>Zzz</tr><tr><td>2</tr></table>"
+    answers = {("a", 1): (500, "busy"), ("a", 2): (200, first), ("b", 1): (200, spanned), ("c", 1): (404, first), ("d", 3): (503, first)}
+    replies = spark.createDataFrame([(u, n, s, "text/html", b) for (u, n), (s, b) in answers.items()], "url string, attempt int, status int, content_type string, body string")
+    components = spark.createDataFrame([(7, "Paracétamol", "x")], "code_substance long, libelle_substance string, dose string")
+    urls = spark.createDataFrame([(u,) for u in "abcdda"], "url string")
+
+    def web(asked):
+        return asked.join(replies, ["url", "attempt"], "left")
+
+    got = register.register_from_web(spark, urls, web, components, "links_from_the_web")
+    assert got.columns == register.FROM_WEB_COLUMNS
+    found = {}
+    for r in got.collect():
+        found.setdefault(r["output"], set()).add(tuple(v for v in r[1:] if v is not None))
+    assert found == {
+        "products": {("ARP000001", "Alpha"), ("ARP000002", "Beta"), ("ARP000003", "Gamma - 1"), ("ARP000003", "Gamma - 2")},
+        "substances": {("ARP000001", "7", "Paracétamol"), ("ARP000002", "7", "Paracétamol")},
+        "unmatched_detail": {
+            ("ARP000001", "Alpha", "PARACETAMOL/Zzz", "Zzz", "ZZZ"),
+            ("ARP000003", "Gamma - 1", "Zzz", "Zzz", "ZZZ"), ("ARP000003", "Gamma - 2", "Zzz", "Zzz", "ZZZ"),
+        },
+        "unmatched_summary": {("Zzz", "ZZZ", 2)},
+    }
+    with pytest.raises(RuntimeError, match="no address"):
+        register.register_from_web(spark, urls.filter("url > 'b'"), web, components, "links_from_the_web")
