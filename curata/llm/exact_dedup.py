@@ -2,7 +2,7 @@
 
 The index is a Parquet table of text digests, bucketed and sorted by digest, in a folder that
 outlives the job. A new batch is reduced to one row per digest, anti-joined with the index by
-sort-merge (the index side needs no shuffle), and what is new is appended. Everything is
+sort-merge (the index side needs no shuffle), and what is new is appended; ``compact`` restores one sorted file per bucket. Everything is
 DataFrame code that runs in the JVM.
 
 Texts are equal when they are identical after lower-casing A-Z; a null text is an empty one.
@@ -42,6 +42,24 @@ def open_index(spark: SparkSession, folder: str, buckets: int | None = None) ->
     return name
 
 
+def compact(spark: SparkSession, index: str, folder: str) -> str:
+    """The digests of ``index`` in a new index in ``folder``, one sorted file per bucket; returns its name.
+
+    Each batch adds a file to every bucket, and a bucket of several files has to be sorted again in
+    each merge. The old index stays as it is.
+    """
+    buckets = bucket_count(spark, index)
+    target = open_index(spark, folder, buckets)
+    spark.table(index).repartition(buckets, "digest").write.insertInto(target, overwrite=True)
+    spark.catalog.refreshTable(target)
+    return target
+
+
+def bucket_count(spark: SparkSession, index: str) -> int:
+    """Number of buckets of ``index``."""
+    return int(spark.sql(f"describe extended {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
+
+
 def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide which documents of a batch stay, and append the batch's new texts to ``index``.
 
@@ -54,11 +72,10 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     digest = F.unhex(F.sha2(lower_ascii(F.col(text_col)), 256))
     rows = stored(docs.select(F.col(id_col).cast("long").alias("id"), digest.alias("digest")), "digests")
-    batch = rows.groupBy("digest").agg(F.max("id").alias("newest"), F.count("*").alias("group_size"))
+    batch = stored(rows.groupBy("digest").agg(F.max("id").alias("newest"), F.count("*").alias("group_size")), "batch_digests")
 
     new = batch.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    buckets = int(spark.sql(f"describe extended {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
-    new.select("digest", F.col("newest").alias("keep_id")).repartition(buckets, "digest").write.insertInto(index)
+    new.select("digest", F.col("newest").alias("keep_id")).repartition(bucket_count(spark, index), "digest").write.insertInto(index)
     spark.catalog.refreshTable(index)
 
     owners = stored(batch.join(spark.table(index).hint("merge"), "digest").drop("newest"), "digest_owners")

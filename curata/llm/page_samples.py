@@ -39,13 +39,18 @@ def labelled_page(seed: int) -> str:
         style = rng.random()  # some sites write without stops, in capitals, or with many signs
         return text.replace(".", "").replace(",", "") if style < 0.1 else text.upper() if style < 0.15 else text.replace(" ", " | ") if style < 0.18 else text
 
+    def plain() -> str:
+        """A generated class name, as style tools give it, which tells nothing."""
+        return f' class="{rng.choice(["css", "sc", "jsx", "x", "c", "style"])}-{rng.randrange(1 << 20):x}"'
+
     def links(n: int) -> str:
         return "".join(f'<li><a href="/{k}">{text(1, 4)}</a></li>' for k in range(n))
 
     def other() -> str:
         tag = rng.choice([*AROUND, "div", "div", "div"])
         name = rng.choice(AROUND[tag])
-        mark = rng.choice([f' class="{name}"', f' id="{name}"', "" if tag not in ("div", "section") else f' class="{name}"'])
+        telling = [f' class="{name}"', f' id="{name}"']
+        mark = rng.choice([*telling, *telling, *(telling if tag in ("div", "section") else ["", plain()])])
         if tag == "form":
             inner = f"<label>{text(1, 4)}</label><input name=q><p>{text(3, 12)}</p>"
         elif tag == "nav" or name in ("menu", "nav", "links", "breadcrumbs", "pagination", "related", "tags", "popular"):
@@ -56,10 +61,18 @@ def labelled_page(seed: int) -> str:
             inner = rng.choice([text(2, 40), f"<p>{text(3, 30)}</p>", f"<p>{text(3, 60)}</p><p>{text(3, 25)}</p>", f"<h4>{text(1, 5)}</h4><p>{text(4, 20)} <a href=/x>{text(1, 3)}</a></p>"])
         return f"<{tag} drop{mark}>{inner}</{tag}>"
 
+    holder = rng.choice(["p"] * 7 + ["div", "div", "br"])  # how the site writes paragraphs
+    wrapped = plain() if rng.random() < 0.5 else ""
+
+    def paragraph() -> str:
+        if holder == "br":
+            return f"{text(1, 110)}{rng.choice(['<br><br>', '<br>', '<br/><br/>'])}"
+        return f"<{holder}{wrapped if holder == 'div' else ''}>{text(1, 110)}</{holder}>"
+
     def block() -> str:
         kind = rng.random()
         if kind < 0.7:
-            return f"<p>{text(1, 110)}</p>"
+            return paragraph()
         if kind < 0.78:
             return f"<h2>{text(1, 8)}</h2>"
         if kind < 0.84:
@@ -77,7 +90,9 @@ def labelled_page(seed: int) -> str:
     if rng.random() < 0.3:
         inner.insert(rng.randint(0, len(inner)), other())
     title = f"<h1>{text(2, 12)}</h1>" if rng.random() < 0.8 else ""
-    main = f"<{tag} keep{rng.choice(INSIDE)}>{title}{''.join(inner)}</{tag}>"
+    head = f"<header>{title}</header>" if title and rng.random() < 0.15 else title
+    names = plain() if rng.random() < 0.25 else rng.choice(INSIDE)
+    main = f"<{tag} keep{names}>{head}{''.join(inner)}</{tag}>"
     bare = rng.random() < 0.15  # paragraphs without an element of their own around them
     if bare:
         main = "".join(f"<p keep>{text(3, 90)}</p>" for _ in range(rng.randint(1, 5)))

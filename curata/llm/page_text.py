@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -36,7 +37,18 @@ SILENT = set("noscript template svg math object canvas select button audio video
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "div", "article", "section", "body"}
 ENDS_P = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
+#: Elements whose own text forms blocks of its own between the elements in them.
+WRAPPERS = set("html body div article section main form center".split())
+#: Attributes up to the end of a tag. A quote counts only where a value starts, and one that never ends is a letter like any other.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
+#: Comments, elements without markup, tags, and declarations. What has no end runs to the end of the page, so each character is read once.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<({RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
+    re.S | re.I,
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -62,20 +74,36 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """The block elements of a page and their text; broken markup closes what it leaves open."""
+    """The block elements of a page and their text; broken markup closes what it leaves open.
+
+    Text that lies right in a wrapper, beside other blocks, gets a node called ``text``, which the
+    next block ends. It has the wrapper's names.
+    """
     page, stack, links, last = Page(), [0], 0, 0
     nodes, pieces = page.nodes, page.pieces
     silent: dict[int, tuple[int, int]] = {}  # per open silent element the pieces and links before it
+    opened = Counter()  # open elements by tag
 
     def add(text: str) -> None:
         if text:
             text = html.unescape(text) if "&" in text else text
-            pieces.append((stack[-1], text))
             if not text.isspace():
+                if nodes[stack[-1]].tag in WRAPPERS:
+                    start("text", nodes[stack[-1]].attributes)
                 node, n = nodes[stack[-1]], len(text)
                 node.size += n
                 node.linked += n if links else 0
                 node.stops += text.count(".") + text.count(",")
+            pieces.append((stack[-1], text))
+
+    def start(tag: str, attributes: str) -> None:
+        nodes.append(Node(tag, stack[-1], attributes))
+        stack.append(len(nodes) - 1)
+        opened[tag] += 1
+
+    def end(at: int) -> None:
+        opened.subtract(nodes[k].tag for k in stack[at:])
+        del stack[at:]
 
     for m in _MARKUP.finditer(source):
         add(source[last : m.start()])
@@ -91,32 +119,36 @@ def parse(source: str) -> Page:
         if tag in SILENT and not m[2]:
             if not m[4].endswith("/"):
                 silent[len(nodes)] = len(pieces), links
-                nodes.append(Node(tag, stack[-1], m[4]))
-                stack.append(len(nodes) - 1)
+                start(tag, m[4])
             continue
-        at = m[2] and next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
+        at = m[2] and opened[tag] and next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
         if at and tag in SILENT:  # a whole element leaves no trace
-            start, links = silent[stack[at]]
-            del nodes[stack[at] :], pieces[start:], stack[at:]
+            first, (before, links) = stack[at], silent[stack[at]]
+            end(at)
+            del nodes[first:], pieces[before:]
             continue
         pieces.append((-1, " "))
+        if tag in VOID and tag != "hr":
+            continue
         if m[2]:
             if at:
-                del stack[at:]
+                end(at)
                 links = 0
-            continue
-        if tag in VOID or tag in ("html", "head"):
+        if nodes[stack[-1]].tag == "text":
+            end(len(stack) - 1)
+        if m[2] or tag in ("hr", "html", "head"):
             continue
         closes = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
-        for k in range(len(stack) - 1, 0, -1):
-            open_tag = nodes[stack[k]].tag
-            if open_tag in closes:
-                del stack[k:]
-            elif open_tag in HOLDERS or open_tag in SILENT:
-                break
-        nodes.append(Node(tag, stack[-1], m[4]))
-        if not m[4].endswith("/"):
-            stack.append(len(nodes) - 1)
+        if any(opened[c] for c in closes):
+            for k in range(len(stack) - 1, 0, -1):
+                open_tag = nodes[stack[k]].tag
+                if open_tag in closes:
+                    end(k)
+                elif open_tag in HOLDERS or open_tag in SILENT:
+                    break
+        start(tag, m[4])
+        if m[4].endswith("/"):
+            end(len(stack) - 1)
     add(source[last:])
     if any(node.tag in SILENT for node in nodes):
         leave_out_labels(page)
@@ -216,7 +248,7 @@ def marginals(nodes: list[Node], model: PageModel) -> list[float]:
 def labels(page: Page) -> list[int]:
     """Labels of a marked page: a node's own mark, else its parent's; what holds main text is its frame."""
     nodes = page.nodes
-    marks = [MAIN if len(nodes) == 1 else OTHER] * len(nodes)  # a page without elements is text
+    marks = [MAIN if [n.tag for n in nodes] == ["html", "text"] else OTHER] * len(nodes)  # a page without elements is text
     for k, node in enumerate(nodes[1:], 1):
         words = node.attributes.split()
         marks[k] = MAIN if "keep" in words else OTHER if "drop" in words else marks[node.parent]

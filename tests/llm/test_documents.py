@@ -58,6 +58,12 @@ def test_exact_copies(spark, odd, none):
     assert again == {i: r["keep_id"] for i, r in got.items()}
     later = spark.createDataFrame([(99, "SAME text here"), (98, "new")], "doc_id long, text string")
     assert {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_dedup.deduplicate(later, index).collect()} == {99: (1, False), 98: (98, True)}
+    more = spark.range(100, 140).selectExpr("id as doc_id", "cast(id as string) as text")
+    assert exact_dedup.deduplicate(more, index).filter("kept").count() == 40
+    compacted = exact_dedup.compact(spark, index, run_dir(spark, "index"))
+    assert multiset(spark.table(compacted).collect()) == multiset(spark.table(index).collect())
+    assert len(spark.table(compacted).inputFiles()) == 4 < len(spark.table(index).inputFiles())
+    assert {r["doc_id"]: r["keep_id"] for r in exact_dedup.deduplicate(later, compacted).collect()} == {99: 1, 98: 98}
     kept = exact_dedup.without_copies(odd)
     assert kept.columns == odd.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 5, 6, 7, 8, 9]
 

@@ -1,6 +1,8 @@
 """Pages, archives, conversations and vectors: small rows made up for the tests."""
 
+import itertools
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -34,6 +36,46 @@ def test_elements_without_end_tag_keep_the_text_after_them(tag):
     assert text(f"<p>One <{tag} class=x><p>label</p></{tag}>two.</p>") == "One two."
 
 
+SENTENCE = "The council met on Tuesday to discuss the new plan, which many had asked for."
+LAYOUTS = {  # made-up articles, each with a title and three paragraphs
+    "quote in an unquoted value": "<article><h1>Title</h1><p data-x=Bob's>{0}</p><p>{0}</p><p>{0}</p></article>",
+    "text right in the wrapper": "<div><h1>Title</h1>{0}<br><br>{0}<br><br>{0}</div>",
+    "line breaks only": "<div class=content>Title<br><br>{0}<br><br>{0}<br><br>{0}</div>",
+    "names that tell nothing": "<div class=css-3><h1>Title</h1><div class=css-4>{0}</div><div class=css-4>{0}</div><div class=css-4>{0}</div></div>",
+    "header of the article": "<article><header><h1>Title</h1></header><p>{0}</p><p>{0}</p><p>{0}</p></article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_whole_article_in_any_layout(layout):
+    page = f"<body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>{LAYOUTS[layout].format(SENTENCE)}<footer>Copyright Example</footer></body>"
+    assert page_text.main_text(page, page_text.default_model()) == " ".join(["Title", *[SENTENCE] * 3])
+
+
+@pytest.mark.parametrize("junk", ["<a ", '<a x="', "<!", "<script ", "</p>", "<b='", "<!--", "<x></y>"])
+def test_broken_tags_are_read_once(junk):
+    def seconds(n):
+        start = time.process_time()
+        page_text.parse(junk * (n // len(junk)))
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 20 * max(seconds(100_000), 0.05)
+
+
+def test_marginals_equal_enumeration():
+    page = page_text.parse("<div class=post><h1>Title</h1><p>Some text, here.</p><ul><li><a href=/>Link</a></li></ul></div>")
+    model, n = page_text.default_model(), len(page.nodes)
+    odds = []
+    for found in page_text.features(page.nodes):
+        scores = np.array([sum(v * model.weights[f][j] for f, v in found.items() if f in model.weights) for j in range(3)])
+        odds.append(np.exp(scores - scores.max()) / np.array(model.shares))
+    total = main = 0.0
+    for labels in itertools.product(range(3), repeat=n):
+        p = np.prod([odds[k][labels[k]] for k in range(n)]) * np.prod([model.below[labels[page.nodes[k].parent]][labels[k]] for k in range(1, n)])
+        total, main = total + p, main + p * (np.array(labels) == page_text.MAIN)
+    assert np.allclose(page_text.marginals(page.nodes, model), main / total)
+
+
 def test_held_out_pages():
     from curata.llm.page_samples import labelled_page
 
