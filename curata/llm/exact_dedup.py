@@ -48,16 +48,18 @@ def compact(spark: SparkSession, index: str, folder: str) -> str:
     Each batch adds a file to every bucket, and a bucket of several files has to be sorted again in
     each merge. The old index stays as it is.
     """
-    buckets = bucket_count(spark, index)
+    buckets = int(described(spark, index, "Num Buckets"))
     target = open_index(spark, folder, buckets)
-    spark.table(index).repartition(buckets, "digest").write.insertInto(target, overwrite=True)
+    # read as plain files: Spark would leave out the shuffle of a bucketed table, and with it the merge of its files
+    files = spark.read.schema(spark.table(index).schema).parquet(described(spark, index, "Location"))
+    files.repartition(buckets, "digest").write.insertInto(target, overwrite=True)
     spark.catalog.refreshTable(target)
     return target
 
 
-def bucket_count(spark: SparkSession, index: str) -> int:
-    """Number of buckets of ``index``."""
-    return int(spark.sql(f"describe extended {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
+def described(spark: SparkSession, table: str, what: str) -> str:
+    """What the catalog says about ``table``."""
+    return spark.sql(f"describe extended {table}").filter(F.col("col_name") == what).first()["data_type"]
 
 
 def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,7 +77,7 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     batch = stored(rows.groupBy("digest").agg(F.max("id").alias("newest"), F.count("*").alias("group_size")), "batch_digests")
 
     new = batch.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    new.select("digest", F.col("newest").alias("keep_id")).repartition(bucket_count(spark, index), "digest").write.insertInto(index)
+    new.select("digest", F.col("newest").alias("keep_id")).repartition(int(described(spark, index, "Num Buckets")), "digest").write.insertInto(index)
     spark.catalog.refreshTable(index)
 
     owners = stored(batch.join(spark.table(index).hint("merge"), "digest").drop("newest"), "digest_owners")
