@@ -63,7 +63,7 @@ def pages_to_html(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "pages_to_html")
     docs.write.parquet(f"{out}/documents")
     stored = spark.read.parquet(f"{out}/documents")
-    write_documents(stored, f"{out}/files").write.parquet(f"{out}/manifest")
+    write_documents(stored, f"{out}/files", HTML_SUFFIX)
     return stored
 
 
@@ -71,8 +71,8 @@ def write_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Assembled documents written one file per ``doc_id`` and read back from the files."""
     docs = build_documents(pages(spark, root))
     out = run_dir(spark, "write_documents")
-    write_documents(docs, f"{out}/files").write.parquet(f"{out}/manifest")
-    return read_documents(spark, f"{out}/files", manifest=spark.read.parquet(f"{out}/manifest"))
+    write_documents(docs, out, HTML_SUFFIX)
+    return read_documents(spark, out)
 
 
 # ---------------------------------------------------------------- result statements (SQL)

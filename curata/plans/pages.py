@@ -103,8 +103,8 @@ def fetch_pages_job(spark: SparkSession, root: str) -> DataFrame:
     """Re-fetch every list page of the response table, reusing its successful responses.
 
     The URL list is the table's own; pages it already holds with status 200 come from it,
-    and the rest are requested again over HTTP(S) with a 15 s timeout, one task per group of
-    URLs. A failed request is a row with ``error`` set, never a failed job.
+    and the rest are requested again over HTTP(S) with a 15 s timeout, at most two a second
+    and host. A failed request is a row with ``error`` set, never a failed job.
     """
     recorded = read_table(spark, root, "list_responses")
     urls = recorded.select("url", F.col("year").cast("int").alias("year")).distinct()

@@ -204,56 +204,23 @@ def read_csv(
     return df
 
 
-DOCUMENT_FILE = "document.html"
+def write_documents(docs: DataFrame, folder: str, ending: str, key: str = "doc_id", body: str = "html") -> None:
+    """Store each document's text as one UTF-8 file in a folder ``<folder>/<key>=<id>`` of its own.
 
-
-def write_documents(docs: DataFrame, folder: str, key: str = "doc_id", body: str = "html") -> DataFrame:
-    """Store each document's text as one UTF-8 file ``<folder>/<key>=<id>/document.html``.
-
-    Files are written by the tasks that hold the rows, through Arrow's file-system layer,
-    so any cluster file system works and a retried task overwrites the same file with the
-    same bytes. Returns the manifest ``(key, path, n_bytes)``; the write happens when it is
-    evaluated.
-    """
-    base = folder.rstrip("/")
-
-    def write(batches):
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(base)
-        for pdf in batches:
-            paths, sizes = [], []
-            for k, text in zip(pdf[key], pdf[body]):
-                data = ("" if text is None else text).encode("utf-8")
-                sub = f"{root}/{key}={k}"
-                filesystem.create_dir(sub, recursive=True)
-                with filesystem.open_output_stream(f"{sub}/{DOCUMENT_FILE}") as out:
-                    out.write(data)
-                paths.append(f"{base}/{key}={k}/{DOCUMENT_FILE}")
-                sizes.append(len(data))
-            yield pd.DataFrame({key: pdf[key], "path": paths, "n_bytes": sizes})
-
-    schema = T.StructType(
-        [docs.schema[key], T.StructField("path", T.StringType()), T.StructField("n_bytes", T.LongType())]
-    )
-    return docs.select(key, body).mapInPandas(write, schema)
-
-
-def read_documents(spark: SparkSession, folder: str, key: str = "doc_id", manifest: DataFrame | None = None) -> DataFrame:
-    """Documents written by :func:`write_documents`, as ``(key, html)``, bytes decoded as
-    UTF-8.
-
-    Spark's file scan skips zero-length files; with the write's ``manifest`` every written
-    document is returned, an empty one as an empty string.
+    Spark's text files end each row with a separator, which can't be empty. So every document has
+    to end with ``ending``, which serves as the separator; the file then holds the text byte for
+    byte. Any file system that Spark writes to will do, and a task that runs twice stores its files once. A
+    document that is null or ends otherwise fails the job before any file appears. Ids must be unique.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", DOCUMENT_FILE)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    k = F.regexp_extract(F.col("path"), rf"/{key}=([^/]+)/{DOCUMENT_FILE}$", 1).cast("long")
-    docs = files.select(k.alias(key), F.col("content").cast("string").alias("html"))
-    if manifest is None:
-        return docs
-    return manifest.select(key).join(docs, key, "left").select(key, F.coalesce(F.col("html"), F.lit("")).alias("html"))
+    stem = F.col(body).substr(F.lit(1), F.length(body) - len(ending))
+    complete = F.coalesce(F.endswith(F.col(body), F.lit(ending)), F.lit(False))
+    wrong = F.raise_error(F.format_string("document %s does not end with %s", F.col(key).cast("string"), F.lit(ending)))
+    rows = docs.select(key, F.when(complete, stem).otherwise(wrong.cast("string")).alias("value"))
+    rows.write.partitionBy(key).options(lineSep=ending, compression="none").text(folder)
+
+
+def read_documents(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+    """Documents written by :func:`write_documents`, as ``(key, html)``, bytes decoded as UTF-8."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter="part-*", recursiveFileLookup="true").load(folder)
+    k = F.regexp_extract(F.col("path"), rf"/{key}=([^/]+)/[^/]+$", 1)
+    return files.select(k.try_cast("long").alias(key), F.col("content").cast("string").alias("html"))

@@ -3,10 +3,10 @@ yearly text scans, CSV and document round trips."""
 
 import glob
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-
 from curata.sources.files import (
     COMPOSITION_SCHEMA,
     read_csv,
@@ -112,14 +112,22 @@ def test_csv_bom(spark, tmp_path):
 
 
 def test_documents_round_trip(spark, tmp_path):
-    docs = spark.createDataFrame([(1, "<p>é</p>"), (22, "")], "doc_id long, html string")
+    texts = {1: "<p>é\U0001f600</p>\r\n</html>", 22: "</html>", -3: "</html>\n</html></html>", 4: "\ufeff\n</html>"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, html string")
     out = str(tmp_path / "docs")
-    write_documents(docs, out).write.parquet(f"{out}-manifest")
-    manifest = spark.read.parquet(f"{out}-manifest")
-    assert sorted(r["doc_id"] for r in manifest.collect()) == [1, 22]
-    assert open(f"{out}/doc_id=1/document.html", "rb").read() == "<p>é</p>".encode()
-    back = sorted(tuple(r) for r in read_documents(spark, out, manifest=manifest).collect())
-    assert back == [(1, "<p>é</p>"), (22, "")]
+    write_documents(docs, out, "</html>")
+    for key, text in texts.items():
+        (name,) = glob.glob(f"{out}/doc_id={key}/part-*")
+        assert open(name, "rb").read() == text.encode()
+    assert {r["doc_id"]: r["html"] for r in read_documents(spark, out).collect()} == texts
+
+
+@pytest.mark.parametrize("text", [None, "", "<p>cut off"])
+def test_documents_without_their_ending_are_refused(spark, tmp_path, text):
+    docs = spark.createDataFrame([(1, "</html>"), (2, text)], "doc_id long, html string")
+    with pytest.raises(Exception, match="document 2 does not end with"):
+        write_documents(docs, str(tmp_path / "docs"), "</html>")
+    assert not glob.glob(f"{tmp_path}/docs/doc_id=*")
 
 
 def test_response_filters(spark):
@@ -259,6 +267,31 @@ def test_fetch_with_cache_and_transport(spark):
     }
 
 
+def test_requests_are_paced_by_host(spark):
+    from pyspark.sql import functions as F
+
+    from curata.sources.web import fetch_pages, host_of
+
+    # made-up addresses: one host with many pages, eleven with one, one row without a host
+    urls = [f"https://Busy.example.test/{k}" for k in range(12)] + [f"http://u:p@h{k}.example.test:80?x=/" for k in range(11)] + ["no address"]
+    table = spark.createDataFrame([(u, None) for u in urls], "url string, year int")
+    assert table.select(host_of(F.col("url")).alias("h")).distinct().count() == 13
+
+    for connections in (1, 3):
+        pages = fetch_pages(table, lambda: lambda url: (200, None, url, None), 0.1, connections)
+        assert connections > 1 or pages.rdd.getNumPartitions() == 13
+        got = pages.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted(r["url"] for r in got) == sorted(urls)
+        tasks = {}
+        for r in got:
+            if "Busy" in r["url"]:
+                tasks.setdefault(r["task"], []).append(r["fetched_at"].timestamp())
+        assert connections > 1 or len(tasks) == 1
+        for times in map(sorted, tasks.values()):
+            assert all(b - a > 0.09 * connections for a, b in zip(times, times[1:]))
+    assert fetch_pages(table.limit(0), lambda: None).count() == 0
+
+
 def test_strict_column_resolution(spark):
     import pytest
 
