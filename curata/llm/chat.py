@@ -5,7 +5,7 @@ turns in alternation, the user first. Dynamic programming over the automaton of
 finds the cheapest way to make a conversation legal: merge a turn into the one before it,
 give a turn another role, or insert an empty turn. The repaired conversation is then rendered.
 
-Turns are handled in parts of up to 1000. A part of a longer conversation is first reduced to
+Turns are handled in parts of up to ``PART_TURNS``, unless the caller sets another size. A part of a longer conversation is first reduced to
 the costs between each state before and after it; those small tables settle the states at the
 part's ends, and the parts are then repaired on their own. So one endless conversation is
 spread over many tasks, and its repair is still the cheapest one overall.
@@ -105,12 +105,12 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[dict
         yield key, list(group)
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair and render the conversations of ``turns`` (conv_id, turn, role, text).
 
-    Returns a row per conversation: conv_id, part (0), n_turns, cost of the repair and
-    the rendered chat. A conversation of over 1000 turns has further rows, whose chats follow each
-    other by part. Turns are taken by number, null last, ties by role and text. Repeated rows
+    Returns a row per ``part_turns`` turns of a conversation: conv_id, part (from 0), parts (the
+    conversation's number of rows), n_turns, cost of the repair and the rendered chat. The chats of a
+    conversation's parts, joined in order, are its whole chat. Turns are taken by number, null last, ties by role and text. Repeated rows
     count once. Null or unknown roles get the cheapest one, a null text is empty, and the marks
     of the format inside a text get a space. Rows without a conv_id are left out; an empty
     table gives an empty result.
@@ -120,7 +120,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     ranked = stored(row_numbers(turns, order), "turns")
     begins = stored(ranked.groupBy("conv_id").agg(F.min("rank").alias("begin"), F.count("*").alias("size")), "conversations")
     placed = join_groups(ranked, begins, "conv_id", "size").withColumn("at", F.col("rank") - F.col("begin"))
-    placed = stored(placed.withColumn("part", F.floor(F.col("at") / PART_TURNS)).select("conv_id", "part", "at", "size", "role", "text"), "placed_turns")
+    placed = stored(placed.withColumn("part", F.floor(F.col("at") / part_turns)).select("conv_id", "part", "at", "size", "role", "text"), "placed_turns")
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (conv, part), rows in _parts(batches):
@@ -135,7 +135,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     def in_order(df: DataFrame) -> DataFrame:
         return df.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "at")
 
-    long = in_order(placed.filter(F.col("size") > PART_TURNS).select("conv_id", "part", "at", "role"))
+    long = in_order(placed.filter(F.col("size") > part_turns).select("conv_id", "part", "at", "role"))
     long = long.mapInArrow(tables, "conv_id long, part long, costs array<double>")
     states = stored(long.groupBy("conv_id").applyInArrow(ends, "conv_id long, part long, first int, last int"), "part_states")
 
@@ -145,18 +145,18 @@ def format_chats(turns: DataFrame) -> DataFrame:
             head = rows[0]
             is_end = rows[-1]["at"] == head["size"] - 1
             cost, chat = render([known_role(r["role"]) for r in rows], [r["text"] for r in rows], head["first"] or 0, head["last"], is_end)
-            out.append((conv, part, len(rows), cost, chat))
+            out.append((conv, part, -(-head["size"] // part_turns), len(rows), cost, chat))
             if len(out) == 500:
                 yield batch_of(out)
                 out = []
         yield batch_of(out)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"conv_id": pa.int64(), "part": pa.int64(), "n_turns": pa.int64(), "cost": pa.float64(), "chat": pa.string()}
+        kinds = {"conv_id": pa.int64(), "part": pa.int64(), "parts": pa.int64(), "n_turns": pa.int64(), "cost": pa.float64(), "chat": pa.string()}
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())], list(kinds))
 
     joined = in_order(placed.join(states, ["conv_id", "part"], "left"))
-    return joined.mapInArrow(rendered, "conv_id long, part long, n_turns long, cost double, chat string")
+    return joined.mapInArrow(rendered, "conv_id long, part long, parts long, n_turns long, cost double, chat string")
 
 
 def conversation_chats(spark: SparkSession, root: str) -> DataFrame:

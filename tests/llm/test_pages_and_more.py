@@ -115,7 +115,7 @@ def test_loser_tree_merges_runs():
         assert list(warc.merge_runs(runs)) == sorted(r for run in runs for r in run)
 
 
-def test_role_repair(spark, monkeypatch):
+def test_role_repair(spark):
     cases = {  # made-up conversations
         1: (["system", "user", "assistant"], 0.0, "system|user|assistant"),
         2: (["user", "user", "assistant"], 1.0, "user|assistant"),
@@ -132,13 +132,39 @@ def test_role_repair(spark, monkeypatch):
         if roles:
             assert "|".join(x.split("\n")[0] for x in whole[c]["chat"].split(chat.OPEN)[1:]) == roles
     assert chat.format_chats(turns.limit(0)).count() == 0
-    monkeypatch.setattr(chat, "PART_TURNS", 2)
-    parts = sorted(chat.format_chats(turns).collect(), key=lambda r: (r["conv_id"], r["part"]))
+    parts = sorted(chat.format_chats(turns, part_turns=2).collect(), key=lambda r: (r["conv_id"], r["part"]))
     for c, r in whole.items():
+        assert r["parts"] == 1 and [(p["part"], p["parts"]) for p in parts if p["conv_id"] == c] == [(k, -(-r["n_turns"] // 2)) for k in range(-(-r["n_turns"] // 2))]
         assert "".join(p["chat"] for p in parts if p["conv_id"] == c) == r["chat"]
         assert sum(p["cost"] for p in parts if p["conv_id"] == c) == r["cost"]
 
 
+def test_repair_cost_equals_brute_force():
+    def legal(roles):
+        rest = roles[1:] if roles[:1] == ("system",) else roles
+        return all(role == ("user", "assistant")[k % 2] for k, role in enumerate(rest))
+
+    def least(roles):
+        """Cheapest legal result over every new role, merge and inserted turn, tried one by one."""
+        best = float("inf")
+        for new in itertools.product(chat.STATES[1:], repeat=len(roles)):
+            relabels = sum(0 if a == b else chat.NAME if a is None else chat.RELABEL for a, b in zip(roles, new, strict=True))
+            for merged in itertools.product((False, True), repeat=len(roles)):
+                if any(m and (k == 0 or new[k] != new[k - 1]) for k, m in enumerate(merged)):
+                    continue
+                for added in itertools.product((None, *chat.STATES[1:]), repeat=len(roles)):
+                    if any(a and m for a, m in zip(added, merged, strict=True)):
+                        continue
+                    out = tuple(x for a, n, m in zip(added, new, merged, strict=True) if not m for x in (a, n) if x)
+                    if legal(out):
+                        best = min(best, relabels + chat.MERGE * sum(merged) + chat.INSERT * sum(a is not None for a in added))
+        return best
+
+    for n in (1, 2, 3):
+        for roles in itertools.product((*chat.STATES[1:], None), repeat=n):
+            assert chat.cheapest_path([chat.COSTS[r] for r in roles])[0] == least(roles)
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.standard_normal(16).tolist()) for i in range(1500)]
