@@ -175,6 +175,18 @@ def test_few_pairs_are_compared(spark, data_dir):
     assert met < 0.03 * texts.count() * keys.count()
 
 
+def test_names_of_the_same_parts_leave_few_pairs(spark):
+    # made-up names, all built from the same few parts
+    rng = random.Random(5)
+    parts = ["ALVI", "BRO", "CARI", "DEXA", "FLUO", "GLY", "HEXA", "KELO", "MOXI", "NOR", "TIRA", "ZETA"]
+    keys = sorted({"CHLORHYDRATE DE " + "".join(rng.choices(parts, k=3)) + "INE" for _ in range(900)})
+    queries = [k[:i] + k[i + 1 :] for k in rng.sample(keys, 60) for i in [rng.randrange(17, len(k))]]
+    q, k = (spark.createDataFrame([(x,) for x in side], f"{c} string") for side, c in ((queries, "q"), (keys, "k")))
+    assert candidate_pairs(q, k, "q", "k").count() <= 5 * len(queries)
+    got = {r["q"]: (r["matched_key"], round(r["score"], 9)) for r in fuzzy_best_match(q, k, "q", "k").collect()}
+    assert got == brute_best(queries, keys)
+
+
 def test_kept_links_equal_a_full_run(spark, monkeypatch):
     # made-up ingredient texts and dictionary keys that come and go
     rng = random.Random(2)
