@@ -92,3 +92,12 @@ def test_release_lines_are_matched_once(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/code_release_lines.parquet")
     plan = extract_code_records(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("A-Z0-9]{7}") == 1
+
+
+def test_dictionary_reduces_labels_before_it_shuffles_or_normalises(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(register, "cut_lineage", lambda df: df)
+    plan = plan_of(register.dictionary(spark, f"{data_dir}/sf0.001"))
+    normalised = plan.split("ArrowEvalPython")[-1]
+    first_shuffle = normalised.split("Exchange")[-1]
+    assert "HashAggregate(keys=[libelle_substance" in first_shuffle, plan
+    assert "RoundRobinPartitioning" not in plan
