@@ -101,3 +101,12 @@ def test_dictionary_reduces_labels_before_it_shuffles_or_normalises(spark, data_
     first_shuffle = normalised.split("Exchange")[-1]
     assert "HashAggregate(keys=[libelle_substance" in first_shuffle, plan
     assert "RoundRobinPartitioning" not in plan
+
+
+def test_ingredients_are_normalised_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(register, "stored", lambda df, name: df)
+    # a product made up for this test
+    products = spark.createDataFrame([("ARP000001", "Algix", " Codéine/ /Acide-x")], "Code_ARP string, Libelle_medicament string, dci string")
+    pieces = register.build_pieces(products)
+    assert "Exchange" not in plan_of(pieces)
+    assert {tuple(r) for r in pieces.select("Code_ARP", "Substance_texte", "Substance_norm").collect()} == {("ARP000001", "Codéine", "CODEINE"), ("ARP000001", "Acide-x", "ACIDE X")}
