@@ -5,6 +5,7 @@ import difflib
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from curata.plans import register
 from curata.sources.html import tables
@@ -171,3 +172,17 @@ def test_register_straight_from_the_web(spark):
     }
     with pytest.raises(RuntimeError, match="no address"):
         register.register_from_web(spark, urls.filter("url > 'b'"), web, components, "links_from_the_web")
+
+
+def test_register_from_web_keeps_only_the_columns_of_its_outputs(spark, monkeypatch):
+    """Pages and substances are made up for this test."""
+    kept = {}
+    monkeypatch.setattr(register, "stored", lambda df, name: kept.setdefault(name, df.localCheckpoint()))
+    body = "Nom du médicament;DCI;Titulaire\nAlgix;Codéine/Zzz;Labo\n"
+    web = lambda asked: asked.select("*", F.lit(200).alias("status"), F.lit("text/plain").alias("content_type"), F.lit(body).alias("body"))
+    components = spark.createDataFrame([(7, "CODEINE")], "code_substance long, libelle_substance string")
+    found = register.register_from_web(spark, spark.createDataFrame([("a",)], "url string"), web, components, "links_of_few_columns")
+    summary = found.filter("output = 'unmatched_summary'").select("Substance_norm", "Substance_texte", "Nb_medicaments").collect()
+    assert [tuple(r) for r in summary] == [("ZZZ", "Zzz", 1)]
+    assert kept["register_web_products"].columns == ["Code_ARP", "Libelle_medicament", "dci"]
+    assert kept["register_web_links"].columns == [*register.CONTEXT, "Substance_texte", "Substance_norm", "Code_substance", "Libelle_substance"]
