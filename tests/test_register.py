@@ -134,6 +134,10 @@ def test_restartable_linkage_resumes_without_duplicates(spark, data_dir, tmp_pat
     again = register.register_linkage(spark, folder, job)
     assert {k: multiset(v.collect()) for k, v in again.items()} == want
     assert want["unmatched_summary"] == multiset(register.unmatched_summary(spark, folder).collect())
+    # what is kept between the steps holds only the columns that outputs need
+    kept = {step: spark.read.parquet(*glob.glob(f"{job}/{step}/table/*")).columns for step in ("products", "links")}
+    assert kept["products"] == ["Code_ARP", "Libelle_medicament", "dci"]
+    assert kept["links"] == [*register.CONTEXT, "Substance_texte", "Substance_norm", "Code_substance", "Libelle_substance"]
 
 
 def test_approximate_reports(spark, data_dir):
