@@ -1,9 +1,16 @@
 """Physical plans: no Python in the release jobs, no Cartesian product in the similarity
 join, filters and column pruning reaching the Parquet scans."""
 
+import re
+import time
+
+from pyspark.sql import functions as F
+
 from curata.operators.records import extract_code_records
-from curata.operators.linkage import fuzzy_best_match, link_keys
+from curata.operators.linkage import candidate_pairs, canonical_dictionary, fuzzy_best_match, link_keys
+from curata.operators.kept_tables import keep
 from curata.plans import composition, register, releases
+from curata.session import cut_lineage, stored
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF")
 
@@ -110,3 +117,35 @@ def test_ingredients_are_normalised_without_a_shuffle(spark, monkeypatch):
     pieces = register.build_pieces(products)
     assert "Exchange" not in plan_of(pieces)
     assert {tuple(r) for r in pieces.select("Code_ARP", "Substance_texte", "Substance_norm").collect()} == {("ARP000001", "Codéine", "CODEINE"), ("ARP000001", "Acide-x", "ACIDE X")}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in re.split(r"[\n/]", files.mkString("\n")) if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    value = spark.conf.get(setting)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    for step in (cut_lineage, lambda df: stored(df, "counts"), lambda df: keep(df, "counts_without_shuffle_files")):
+        before = shuffled()
+        assert step(counts).count() == 7
+        ends = time.time() + 20  # the files go in the background
+        # the count itself shuffles a row of each task
+        while (left := {name.split("_")[1] for name in shuffled() - before}) and len(left) > 1 and time.time() < ends:
+            time.sleep(0.1)
+        assert len(left) <= 1
+    assert spark.conf.get(setting) == value
+
+
+def test_dictionary_reads_a_share_of_the_table_in_each_task(spark):
+    components = spark.range(0, 4000, 1, 40).select((F.col("id") % 10).cast("string").alias("libelle_substance"), F.col("id").alias("code_substance"))
+    plan = plan_of(canonical_dictionary(components))
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan.split("Exchange")[-1], plan
+
+
+def test_copies_of_the_keys_do_not_grow_with_the_texts(spark):
+    texts = spark.range(200).select(F.concat(F.lit("TEXT "), "id").alias("q"))
+    plan = plan_of(candidate_pairs(texts, texts.withColumnRenamed("q", "k"), "q", "k", task_rows=1))
+    blocks = int(re.search(r"pmod\(xxhash64\(_q#\d+, 42\), (\d+)\)", plan)[1])
+    assert blocks == 2 * spark.sparkContext.defaultParallelism
